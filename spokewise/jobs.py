@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.plans import analyses, reports
+from spokewise.plans import analyses, approx, categories, orders, profiles, quality, reports, trends
 from spokewise.sources.tables import read_star
 
 AsOf = str | dt.date | None
@@ -115,3 +115,208 @@ def product_report(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> Da
 def product_report_corrected(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     t = read_star(spark, data_dir)
     return reports.product_report_corrected(t.sales, t.products, as_of)
+
+
+# Dimension profiles ----------------------------------------------------------
+
+def customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.customers_by_country(read_star(spark, data_dir).customers)
+
+
+def customers_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.customers_by_gender(read_star(spark, data_dir).customers)
+
+
+def products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.products_by_category(read_star(spark, data_dir).products)
+
+
+def customer_age_bands(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    return profiles.customer_age_bands(read_star(spark, data_dir).customers, as_of)
+
+
+def sales_by_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_star(spark, data_dir)
+    return profiles.sales_by_customer_profile(t.sales, t.customers)
+
+
+def customers_without_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_star(spark, data_dir)
+    return profiles.customers_without_sales(t.customers, t.sales)
+
+
+def unsold_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_star(spark, data_dir)
+    return profiles.unsold_products(t.products, t.sales)
+
+
+def sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_star(spark, data_dir)
+    return profiles.sales_by_country(t.sales, t.customers)
+
+
+def yearly_country_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_star(spark, data_dir)
+    return profiles.yearly_country_performance(t.sales, t.customers)
+
+
+# Time series -----------------------------------------------------------------
+
+def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.daily_sales(read_star(spark, data_dir).sales)
+
+
+def monthly_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.monthly_moving_average(read_star(spark, data_dir).sales)
+
+
+def monthly_average_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.monthly_average_order_value(read_star(spark, data_dir).sales)
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.customer_cohorts(read_star(spark, data_dir).sales)
+
+
+def new_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.new_customers_by_month(read_star(spark, data_dir).sales)
+
+
+def repeat_customers_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.repeat_customers_by_year(read_star(spark, data_dir).sales)
+
+
+def monthly_shipping_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.monthly_shipping_lag(read_star(spark, data_dir).sales)
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.product_price_history(read_star(spark, data_dir).sales)
+
+
+# Categories, cost bands and segments -----------------------------------------
+
+def monthly_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_star(spark, data_dir)
+    return categories.monthly_category_trend(t.sales, t.products)
+
+
+def running_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_star(spark, data_dir)
+    return categories.running_sales_by_category(t.sales, t.products)
+
+
+def yearly_category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_star(spark, data_dir)
+    return categories.yearly_category_performance(t.sales, t.products)
+
+
+def category_margin_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_star(spark, data_dir)
+    return categories.category_margin_by_year(t.sales, t.products)
+
+
+def cost_band_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_star(spark, data_dir)
+    return categories.cost_band_sales(t.sales, t.products)
+
+
+def subcategory_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_star(spark, data_dir)
+    return categories.subcategory_contribution(t.sales, t.products)
+
+
+def top_products_per_category(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    t = read_star(spark, data_dir)
+    return categories.top_products_per_category(t.sales, t.products, n)
+
+
+def product_performance_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return categories.product_performance_segments(read_star(spark, data_dir).sales)
+
+
+def customer_lifetime_kpis(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    return categories.customer_lifetime_kpis(read_star(spark, data_dir).sales, as_of)
+
+
+def segment_revenue_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return categories.segment_revenue_by_year(read_star(spark, data_dir).sales)
+
+
+# Orders ----------------------------------------------------------------------
+
+def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.order_summary(read_star(spark, data_dir).sales)
+
+
+def order_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.order_size_distribution(read_star(spark, data_dir).sales)
+
+
+def top_customers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    t = read_star(spark, data_dir)
+    return orders.top_customers(t.sales, t.customers, n)
+
+
+def product_pairs(spark: SparkSession, data_dir: str, min_orders: int = 5) -> DataFrame:
+    return orders.product_pairs(read_star(spark, data_dir).sales, min_orders)
+
+
+# Data quality ----------------------------------------------------------------
+
+def orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_star(spark, data_dir)
+    return quality.orphan_sales(t.sales, t.customers, t.products)
+
+
+def duplicate_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_sales_lines(read_star(spark, data_dir).sales)
+
+
+def duplicate_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_star(spark, data_dir)
+    return quality.duplicate_dimension_keys(t.customers, t.products)
+
+
+def sales_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.sales_quality_summary(read_star(spark, data_dir).sales)
+
+
+def customer_quality_summary(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    return quality.customer_quality_summary(read_star(spark, data_dir).customers, as_of)
+
+
+def product_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.product_quality_summary(read_star(spark, data_dir).products)
+
+
+def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_star(spark, data_dir)
+    return quality.report_reconciliation(t.sales, t.customers, t.products)
+
+
+# Approximate -----------------------------------------------------------------
+
+def approx_orders_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_orders_by_year(read_star(spark, data_dir).sales)
+
+
+def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_monthly_customers(read_star(spark, data_dir).sales)
+
+
+def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_product_reach(read_star(spark, data_dir).sales)
+
+
+def approx_line_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_star(spark, data_dir)
+    return approx.approx_line_value_quantiles(t.sales, t.products)
+
+
+def approx_top_customers(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    return approx.approx_top_customers(read_star(spark, data_dir).sales, n)
+
+
+def frequent_products(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    return approx.frequent_products(spark, read_star(spark, data_dir).sales, share)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections import Counter
 from decimal import Decimal
 
 import duckdb
@@ -22,22 +21,41 @@ def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
     if isinstance(v, Decimal):
-        return v.normalize() if v == v.to_integral_value() else v.normalize()
+        return v.normalize()
     if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
     return v
 
 
-def as_bag(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in rows)
-
-
-def diff_bags(expected: Counter, actual: Counter, limit: int = 5) -> str:
-    missing = list((expected - actual).elements())[:limit]
-    extra = list((actual - expected).elements())[:limit]
-    return f"missing {missing}\nextra {extra}"
+def _sort_key(row):
+    # Floats are coarsened for ordering only; the comparison below uses a tolerance.
+    return tuple((0, "") if v is None else
+                 (1, round(v, 3)) if isinstance(v, float) else
+                 (1, v) if isinstance(v, (int, Decimal)) else (2, str(v)) for v in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        if math.isnan(a) and math.isnan(b):
+            return True
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def compare_rows(expected, actual) -> str | None:
+    """None when both row lists hold the same rows in any order, else a description."""
+    e = sorted((tuple(_norm(v) for v in r) for r in expected), key=_sort_key)
+    a = sorted((tuple(_norm(v) for v in r) for r in actual), key=_sort_key)
+    if len(e) != len(a):
+        missing = [r for r in e if r not in a][:3]
+        extra = [r for r in a if r not in e][:3]
+        return f"{len(e)} expected rows, {len(a)} actual; missing {missing}; extra {extra}"
+    for re_, ra in zip(e, a):
+        if len(re_) != len(ra) or not all(_same(x, y) for x, y in zip(re_, ra)):
+            return f"first difference: expected {re_}, actual {ra}"
+    return None

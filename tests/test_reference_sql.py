@@ -10,7 +10,7 @@ import pytest
 
 from spokewise import jobs
 from spokewise.plans import reference_sql, reference_sql_names
-from tests.compare import as_bag, diff_bags, duckdb_rows
+from tests.compare import compare_rows, duckdb_rows
 from tests.conftest import data_root
 
 NAMES = reference_sql_names()
@@ -23,6 +23,5 @@ def test_matches_reference_sql(spark, name, folder):
     df = getattr(jobs, name)(spark, data_dir)
     columns, expected = duckdb_rows(reference_sql(name), data_dir)
     assert df.columns == columns
-    actual = df.collect()
-    e, a = as_bag(expected), as_bag(actual)
-    assert e == a, diff_bags(e, a)
+    problem = compare_rows(expected, df.collect())
+    assert problem is None, problem
