@@ -10,11 +10,15 @@ folder named by ``spark.checkpoint.dir``, and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.plans import analyses, approx, categories, orders, profiles, quality, reports, trends
-from spokewise.sources.tables import read_star
+from spokewise.plans import report_views, widened
+from spokewise.sources import deliveries, warehouse
+from spokewise.sources.tables import read_csv_lines, read_star
 
 AsOf = str | dt.date | None
 
@@ -320,3 +324,82 @@ def approx_top_customers(spark: SparkSession, data_dir: str, n: int = 100) -> Da
 
 def frequent_products(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     return approx.frequent_products(spark, read_star(spark, data_dir).sales, share)
+
+
+# Deliveries and warehouse maintenance -----------------------------------------
+#
+# These jobs write catalog tables. Each data folder gets its own namespace,
+# ``gold_<hash of the folder>``, so runs over different folders never mix.
+
+def warehouse_db(data_dir: str) -> str:
+    """The catalog namespace holding the warehouse built from ``data_dir``."""
+    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    return f"gold_{digest}"
+
+
+def load_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.load_delivered(spark, read_csv_lines(spark, data_dir), "fact_sales",
+                                    warehouse_db(data_dir))
+
+
+def load_customers_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.load_delivered(spark, read_csv_lines(spark, data_dir), "dim_customer_info",
+                                    warehouse_db(data_dir))
+
+
+def load_products_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.load_delivered(spark, read_csv_lines(spark, data_dir), "dim_product_info",
+                                    warehouse_db(data_dir))
+
+
+def csv_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.write_quarantine(spark, read_csv_lines(spark, data_dir), warehouse_db(data_dir))
+
+
+def delivery_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.audit_arrivals(read_csv_lines(spark, data_dir))
+
+
+def rebuild_warehouse(spark: SparkSession, data_dir: str, reset: bool = False) -> DataFrame:
+    return warehouse.rebuild_warehouse(spark, read_csv_lines(spark, data_dir),
+                                       warehouse_db(data_dir), reset=reset)
+
+
+def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_star(spark, data_dir)
+    return warehouse.upsert(spark, read_csv_lines(spark, data_dir), "dim_customer_info",
+                            "customer_key", t.customers, warehouse_db(data_dir) + "_merged")
+
+
+def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_star(spark, data_dir)
+    return warehouse.upsert(spark, read_csv_lines(spark, data_dir), "dim_product_info",
+                            "product_key", t.products, warehouse_db(data_dir) + "_merged")
+
+
+def append_sales_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_star(spark, data_dir)
+    return warehouse.append_sales_deliveries(spark, read_csv_lines(spark, data_dir), t.sales,
+                                             warehouse_db(data_dir) + "_merged")
+
+
+def customer_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_star(spark, data_dir)
+    return warehouse.write_customer_history(spark, t.customers, read_csv_lines(spark, data_dir),
+                                            warehouse_db(data_dir) + "_merged")
+
+
+def publish_reports(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Publish the report views over the warehouse copy of this folder's tables."""
+    t = read_star(spark, data_dir)
+    db = warehouse_db(data_dir) + "_published"
+    for name, rows in (("fact_sales", t.sales), ("dim_customer_info", t.customers),
+                       ("dim_product_info", t.products)):
+        warehouse.ensure_table(spark, db, name, rows)
+    return report_views.publish_reports(spark, db, as_of)
+
+
+def sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_star(spark, data_dir)
+    return warehouse.replace_table(spark, warehouse_db(data_dir), "sales_enriched",
+                                   widened.sales_enriched(t.sales, t.customers, t.products))

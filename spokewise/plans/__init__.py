@@ -1,19 +1,5 @@
-"""The analyses and reports, each a function from DataFrames to a lazy DataFrame.
+"""The analyses and reports, each a function from DataFrames to a lazy DataFrame."""
 
-Beside each module lie ``NAME.sql`` files: plain SQL over the tables
-``fact_sales``, ``dim_customer_info``, ``dim_product_info`` and ``csv_lines``
-that states, line by line and without any of the scaling tricks, what the
-job of the same name returns. The test suite runs them in DuckDB and
-compares.
-"""
+from spokewise.reference import reference_sql, reference_sql_names
 
-from importlib import resources
-
-
-def reference_sql(name: str) -> str:
-    """The plain-SQL statement of what job ``name`` returns."""
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text()
-
-
-def reference_sql_names() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))
+__all__ = ["reference_sql", "reference_sql_names"]

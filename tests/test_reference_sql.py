@@ -9,7 +9,7 @@ import os
 import pytest
 
 from spokewise import jobs
-from spokewise.plans import reference_sql, reference_sql_names
+from spokewise.reference import reference_sql, reference_sql_names
 from tests.compare import compare_rows, duckdb_rows
 from tests.conftest import data_root
 
