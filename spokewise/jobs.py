@@ -19,6 +19,9 @@ from spokewise.plans import analyses, approx, categories, orders, profiles, qual
 from spokewise.plans import report_views, widened
 from spokewise.sources import deliveries, warehouse
 from spokewise.sources.tables import read_csv_lines, read_star
+from spokewise.streaming import deliveries as delivery_streams
+from spokewise.streaming import sales as sales_streams
+from spokewise.streaming.runner import stream_folder
 
 AsOf = str | dt.date | None
 
@@ -403,3 +406,45 @@ def sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_star(spark, data_dir)
     return warehouse.replace_table(spark, warehouse_db(data_dir), "sales_enriched",
                                    widened.sales_enriched(t.sales, t.customers, t.products))
+
+
+# Streams ---------------------------------------------------------------------
+#
+# Each stream reads its table's file from the data folder as a file stream and
+# keeps its checkpoint under a stable folder for that data folder, so running
+# the job again resumes where it stopped (and finds nothing new to do).
+
+def _stream_out(spark: SparkSession, name: str, data_dir: str) -> str:
+    return stream_folder(spark, name, warehouse_db(data_dir))
+
+
+def stream_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales_streams.stream_sales_totals(
+        spark, data_dir, _stream_out(spark, "stream_sales_totals", data_dir), glob="fact_sales.parquet")
+
+
+def stream_monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales_streams.stream_monthly_sales_trend(
+        spark, data_dir, _stream_out(spark, "stream_monthly_sales_trend", data_dir),
+        glob="fact_sales.parquet")
+
+
+def stream_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery_streams.stream_csv_quarantine(
+        spark, data_dir, _stream_out(spark, "stream_csv_quarantine", data_dir), glob="csv_lines.parquet")
+
+
+def stream_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery_streams.stream_sales_ingest(
+        spark, data_dir, _stream_out(spark, "stream_sales_ingest", data_dir), glob="csv_lines.parquet")
+
+
+def stream_delivery_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery_streams.stream_delivery_revenue(
+        spark, data_dir, _stream_out(spark, "stream_delivery_revenue", data_dir), glob="csv_lines.parquet")
+
+
+def stream_customer_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery_streams.stream_customer_upserts(
+        spark, data_dir, _stream_out(spark, "stream_customer_upserts", data_dir),
+        read_star(spark, data_dir).customers, glob="csv_lines.parquet")

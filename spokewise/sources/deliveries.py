@@ -95,14 +95,14 @@ def _parse_field(raw: Column, name: str, dtype: DataType, limit: int | None) ->
     raise TypeError(f"unsupported column type {dtype} for {name}")
 
 
-def _checked(lines: DataFrame, table: str) -> DataFrame:
+def check_lines(lines: DataFrame, table: str) -> DataFrame:
     """Lines of one target table with typed columns and a ``reason`` (NULL when valid)."""
     schema = TABLES[table]
     limits = TEXT_LIMITS[table]
     body = F.regexp_replace(F.col("line"), "\r$", "")
     parts = F.split(body, ",", -1)
     width = len(schema.fields)
-    fields = [_parse_field(F.coalesce(parts.getItem(i), F.lit("")), f.name, f.dataType, limits.get(f.name))
+    fields = [_parse_field(F.coalesce(F.get(parts, F.lit(i)), F.lit("")), f.name, f.dataType, limits.get(f.name))
               for i, f in enumerate(schema.fields)]
     count_error = F.when(F.size(parts) != width,
                          F.concat(F.lit(f"expected {width} fields, found "), F.size(parts).cast("string")))
@@ -126,7 +126,7 @@ def data_lines(csv_lines: DataFrame, table: str | None = None) -> DataFrame:
 
 def parse_table(csv_lines: DataFrame, table: str) -> DataFrame:
     """Every data line delivered for ``table``, typed, with ``reason`` NULL when valid."""
-    return _checked(data_lines(csv_lines, table), table)
+    return check_lines(data_lines(csv_lines, table), table)
 
 
 def valid_rows(csv_lines: DataFrame, table: str) -> DataFrame:
@@ -163,7 +163,7 @@ def audit_arrivals(csv_lines: DataFrame) -> DataFrame:
     """
     checked = None
     for t in TARGET_TABLES:
-        part = _checked(csv_lines.where(F.col("file_name").startswith(f"{INCOMING}{t}/")
+        part = check_lines(csv_lines.where(F.col("file_name").startswith(f"{INCOMING}{t}/")
                                         & (F.col("line_no") > 1)), t)
         part = part.select("source_file", "received_at", "reason")
         checked = part if checked is None else checked.unionByName(part)
