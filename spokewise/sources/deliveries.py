@@ -21,11 +21,9 @@ generated JVM code, one pass per delivery, with no Python per line.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, LongType, ShortType, StringType
+from pyspark.sql.types import DateType, DecimalType, LongType, ShortType, StringType
 
 from spokewise.schemas import TABLES, TEXT_LIMITS
 
@@ -56,64 +54,70 @@ def first_arrivals(csv_lines: DataFrame) -> DataFrame:
             .drop("first_received_at"))
 
 
-@dataclass(frozen=True)
-class _Field:
-    name: str
-    dtype: DataType
-    value: Column
-    error: Column
-
-
-def _parse_field(raw: Column, name: str, dtype: DataType, limit: int | None) -> _Field:
-    """Typed value of one field and the reason it is invalid (NULL when valid)."""
-    empty = raw == F.lit("")
-    if isinstance(dtype, StringType):
-        value = F.when(~empty, raw)
-        error = F.when(~empty & (F.length(raw) > limit), F.lit(f"text too long: {name}")) if limit else F.lit(None)
-        return _Field(name, dtype, value, error)
-    text = F.regexp_replace(raw, EDGE_BLANKS, "")
-    if isinstance(dtype, (LongType, ShortType)):
-        ok = text.rlike(INTEGER_TEXT)
-        parsed = F.when(ok, text).try_cast("bigint")
-        error = F.when(~empty & (~ok | parsed.isNull()), F.lit(f"not an integer: {name}"))
-        if isinstance(dtype, ShortType):
-            error = F.coalesce(error, F.when(~empty & ((parsed < 0) | (parsed > 255)),
-                                             F.lit(f"out of range 0-255: {name}")))
-        value = F.when(~empty, parsed.cast(dtype) if isinstance(dtype, LongType)
-                       else F.when((parsed >= 0) & (parsed <= 255), parsed).cast(dtype))
-        return _Field(name, dtype, value, error)
-    if isinstance(dtype, DecimalType):
-        ok = text.rlike(MONEY_TEXT)
-        parsed = F.when(ok, text).try_cast(dtype)
-        error = F.when(~empty & (~ok | parsed.isNull()), F.lit(f"not a decimal(12,2): {name}"))
-        return _Field(name, dtype, F.when(~empty, parsed), error)
-    if isinstance(dtype, DateType):
-        ok = text.rlike(DATE_TEXT)
-        parsed = F.try_to_date(F.when(ok, text), "yyyy-MM-dd")
-        error = F.when(~empty & (~ok | parsed.isNull()), F.lit(f"not a date: {name}"))
-        return _Field(name, dtype, F.when(~empty, parsed), error)
-    raise TypeError(f"unsupported column type {dtype} for {name}")
-
-
 def check_lines(lines: DataFrame, table: str) -> DataFrame:
-    """Lines of one target table with typed columns and a ``reason`` (NULL when valid)."""
+    """Lines of one target table with typed columns and a ``reason`` (NULL when valid).
+
+    Built as a chain of projections (split once, then raw fields, trimmed
+    text, typed values, and finally the reason), so the split and each
+    field's trimming run once per line; Catalyst keeps the stages apart
+    rather than repeat those expressions.
+    """
     schema = TABLES[table]
     limits = TEXT_LIMITS[table]
-    body = F.regexp_replace(F.col("line"), "\r$", "")
-    parts = F.split(body, ",", -1)
     width = len(schema.fields)
-    fields = [_parse_field(F.coalesce(F.get(parts, F.lit(i)), F.lit("")), f.name, f.dataType, limits.get(f.name))
-              for i, f in enumerate(schema.fields)]
-    count_error = F.when(F.size(parts) != width,
-                         F.concat(F.lit(f"expected {width} fields, found "), F.size(parts).cast("string")))
-    reason = F.coalesce(count_error, *[f.error for f in fields])
-    return lines.select(
-        F.lit(table).alias("target_table"),
-        F.col("file_name").alias("source_file"),
-        F.col("line_no").alias("source_line"),
-        "line", "received_at",
-        reason.alias("reason"),
-        *[f.value.cast(f.dtype).alias(f.name) for f in fields])
+    keep = [F.lit(table).alias("target_table"), F.col("file_name").alias("source_file"),
+            F.col("line_no").alias("source_line"), "line", "received_at"]
+    base = ["target_table", "source_file", "source_line", "line", "received_at"]
+    names = [f.name for f in schema.fields]
+
+    split = lines.select(*keep, F.split(F.regexp_replace(F.col("line"), "\r$", ""), ",", -1).alias("_parts"))
+    raw = split.select(*base, F.size("_parts").alias("_n"), *[
+        F.coalesce(F.get(F.col("_parts"), F.lit(i)), F.lit("")).alias(f"_raw_{n}") for i, n in enumerate(names)])
+    raw_cols = [f"_raw_{n}" for n in names]
+    trimmed = raw.select(*base, "_n", *raw_cols, *[
+        F.regexp_replace(F.col(f"_raw_{f.name}"), EDGE_BLANKS, "").alias(f"_text_{f.name}")
+        for f in schema.fields if not isinstance(f.dataType, StringType)])
+
+    def typed(f) -> Column:
+        r, t = F.col(f"_raw_{f.name}"), F.col(f"_text_{f.name}")
+        if isinstance(f.dataType, StringType):
+            return F.when(r != "", r)
+        if isinstance(f.dataType, (LongType, ShortType)):
+            return F.when(t.rlike(INTEGER_TEXT), t.try_cast("bigint"))
+        if isinstance(f.dataType, DecimalType):
+            return F.when(t.rlike(MONEY_TEXT), t.try_cast(f.dataType))
+        if isinstance(f.dataType, DateType):
+            return F.try_to_date(F.when(t.rlike(DATE_TEXT), t), "yyyy-MM-dd")
+        raise TypeError(f"unsupported column type {f.dataType} for {f.name}")
+
+    values = trimmed.select(*base, "_n", *raw_cols, *[typed(f).alias(f"_value_{f.name}") for f in schema.fields])
+
+    def error(f) -> Column:
+        r, v = F.col(f"_raw_{f.name}"), F.col(f"_value_{f.name}")
+        present = r != ""
+        if isinstance(f.dataType, StringType):
+            limit = limits.get(f.name)
+            return F.when(present & (F.length(r) > limit), F.lit(f"text too long: {f.name}")) if limit else F.lit(None)
+        if isinstance(f.dataType, (LongType, ShortType)):
+            bad = F.when(present & v.isNull(), F.lit(f"not an integer: {f.name}"))
+            if isinstance(f.dataType, ShortType):
+                bad = F.coalesce(bad, F.when(present & ((v < 0) | (v > 255)),
+                                             F.lit(f"out of range 0-255: {f.name}")))
+            return bad
+        if isinstance(f.dataType, DecimalType):
+            return F.when(present & v.isNull(), F.lit(f"not a decimal(12,2): {f.name}"))
+        return F.when(present & v.isNull(), F.lit(f"not a date: {f.name}"))
+
+    count_error = F.when(F.col("_n") != width,
+                         F.concat(F.lit(f"expected {width} fields, found "), F.col("_n").cast("string")))
+    reason = F.coalesce(count_error, *[error(f) for f in schema.fields])
+    # The last stage is produced by a one-row generator. Filters on its
+    # columns (such as "reason IS NULL") then stay above it; pushed through
+    # plain projections they would carry a copy of the whole parser down
+    # into the scan.
+    row = F.struct(*[F.col(c) for c in base], reason.alias("reason"),
+                   *[F.col(f"_value_{f.name}").cast(f.dataType).alias(f.name) for f in schema.fields])
+    return values.select(F.inline(F.array(row)))
 
 
 def data_lines(csv_lines: DataFrame, table: str | None = None) -> DataFrame:
