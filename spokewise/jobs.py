@@ -381,9 +381,9 @@ def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_sales_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = read_star(spark, data_dir)
-    return warehouse.append_sales_deliveries(spark, read_csv_lines(spark, data_dir), t.sales,
-                                             warehouse_db(data_dir) + "_merged")
+    db = warehouse_db(data_dir) + "_merged"
+    warehouse.register_external(spark, db, "fact_sales", f"{data_dir.rstrip('/')}/fact_sales.parquet")
+    return warehouse.append_sales_deliveries(spark, read_csv_lines(spark, data_dir), db)
 
 
 def customer_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -393,12 +393,10 @@ def customer_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_reports(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
-    """Publish the report views over the warehouse copy of this folder's tables."""
-    t = read_star(spark, data_dir)
+    """Publish the report views over this folder's tables, registered in place (not copied)."""
     db = warehouse_db(data_dir) + "_published"
-    for name, rows in (("fact_sales", t.sales), ("dim_customer_info", t.customers),
-                       ("dim_product_info", t.products)):
-        warehouse.ensure_table(spark, db, name, rows)
+    for name in ("fact_sales", "dim_customer_info", "dim_product_info"):
+        warehouse.register_external(spark, db, name, f"{data_dir.rstrip('/')}/{name}.parquet")
     return report_views.publish_reports(spark, db, as_of)
 
 

@@ -8,6 +8,7 @@ write has succeeded, pointing the table at it with
 rows; a failed load leaves the old rows in place, and rerunning a job writes
 the same rows again.
 
+Existing data can be registered as an external table without copying it.
 Appends of delivered sales lines are partitioned by source file and written
 with dynamic partition overwrite: a rerun, or a resume after a stop,
 rewrites the same file partitions instead of adding lines twice, and the
@@ -29,9 +30,9 @@ from spokewise.sources.deliveries import TARGET_TABLES
 
 DEFAULT_DB = "gold"
 QUARANTINE_TABLE = "csv_quarantine"
-SALES_LINES_TABLE = "sales_lines"
+SALES_LINES_TABLE = "sales_deliveries"
+CURRENT_SALES_VIEW = "sales_current"
 HISTORY_TABLE = "customer_history"
-INITIAL_BATCH = "initial"
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -163,35 +164,47 @@ def upsert(spark: SparkSession, csv_lines: DataFrame, table: str, key: str,
     return replace_table(spark, db, table, merged)
 
 
-def append_sales_deliveries(spark: SparkSession, csv_lines: DataFrame, initial_sales: DataFrame,
-                            db: str = DEFAULT_DB) -> DataFrame:
-    """Append valid delivered sales lines to the sales table exactly once.
+def register_external(spark: SparkSession, db: str, name: str, path: str) -> DataFrame:
+    """Expose Parquet data already stored at ``path`` as catalog table ``db.name``, without copying.
 
-    The sales table is partitioned by load batch: the initial rows form one
-    batch and each delivered file another. Writing with dynamic partition
-    overwrite replaces a file's partition rather than adding to it, so a
-    rerun, or a resume after a stop, gives the same table. Rejected lines
-    are written to the quarantine.
+    Dropping the table later leaves the data where it is.
+    """
+    create_namespace(spark, db)
+    if not table_exists(spark, db, name):
+        spark.sql(f"CREATE TABLE `{db}`.`{name}` USING parquet LOCATION '{path}'")
+    return spark.table(f"`{db}`.`{name}`")
+
+
+def append_sales_deliveries(spark: SparkSession, csv_lines: DataFrame, db: str = DEFAULT_DB,
+                            sales_table: str = "fact_sales") -> DataFrame:
+    """Append the valid delivered sales lines to the sales table exactly once.
+
+    The existing sales table ``db.sales_table`` is left untouched. Delivered
+    lines go to ``db.sales_deliveries``, partitioned by source file and
+    written with dynamic partition overwrite: a rerun, or a resume after a
+    stop, replaces a file's partition instead of adding its lines again, and
+    the partitions (with each line's source line number) record what was
+    applied. The view ``db.sales_current`` is the existing rows plus every
+    applied line; it is also returned. Rejected lines go to the quarantine.
     """
     columns = [f.name for f in TABLES["fact_sales"].fields]
     location = _table_location(spark, db, SALES_LINES_TABLE)
     create_namespace(spark, db)
-    if not table_exists(spark, db, SALES_LINES_TABLE):
-        (initial_sales.select(F.lit(None).cast("bigint").alias("source_line"), *columns,
-                              F.lit(INITIAL_BATCH).alias("load_batch"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_batch").parquet(location))
-        spark.catalog.createTable(f"{db}.{SALES_LINES_TABLE}", path=location, source="parquet")
-        spark.sql(f"ALTER TABLE `{db}`.`{SALES_LINES_TABLE}` RECOVER PARTITIONS")
     delivered = deliveries.valid_rows(csv_lines, "fact_sales")
     (delivered.select("source_line", *columns, F.col("source_file").alias("load_batch"))
      .repartition("load_batch")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_batch").parquet(location))
-    write_quarantine(spark, csv_lines, db)
+    if not table_exists(spark, db, SALES_LINES_TABLE):
+        spark.catalog.createTable(f"{db}.{SALES_LINES_TABLE}", path=location, source="parquet")
     spark.sql(f"ALTER TABLE `{db}`.`{SALES_LINES_TABLE}` RECOVER PARTITIONS")
     spark.catalog.refreshTable(f"{db}.{SALES_LINES_TABLE}")
-    return spark.table(f"`{db}`.`{SALES_LINES_TABLE}`").select(*columns)
+    write_quarantine(spark, csv_lines, db)
+    select = ", ".join(f"`{c}`" for c in columns)
+    spark.sql(f"CREATE OR REPLACE VIEW `{db}`.`{CURRENT_SALES_VIEW}` AS "
+              f"SELECT {select} FROM `{db}`.`{sales_table}` "
+              f"UNION ALL SELECT {select} FROM `{db}`.`{SALES_LINES_TABLE}`")
+    return spark.table(f"`{db}`.`{CURRENT_SALES_VIEW}`")
 
 
 def customer_versions(table_rows: DataFrame, csv_lines: DataFrame) -> DataFrame:
