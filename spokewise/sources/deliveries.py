@@ -140,23 +140,21 @@ def valid_rows(csv_lines: DataFrame, table: str) -> DataFrame:
             .select("source_file", "source_line", *columns))
 
 
-def quarantine(csv_lines: DataFrame) -> DataFrame:
-    """Every data line that fails validation for its target table, with the reason.
+def unknown_target_lines(csv_lines: DataFrame) -> DataFrame:
+    """Data lines of files outside the three table folders: no rules to pass, so rejected."""
+    return (data_lines(csv_lines)
+            .where(~target_table(F.col("file_name")).isin(*TARGET_TABLES))
+            .select(target_table(F.col("file_name")).alias("target_table"),
+                    F.col("file_name").alias("source_file"), F.col("line_no").alias("source_line"),
+                    "line", F.lit("unknown target table").alias("reason")))
 
-    Lines of files outside the three table folders have no rules to pass and
-    are quarantined as having an unknown target.
-    """
-    parts = [parse_table(csv_lines, t).where(F.col("reason").isNotNull())
-             .select("target_table", "source_file", "source_line", "line", "reason")
-             for t in TARGET_TABLES]
-    unknown = (data_lines(csv_lines)
-               .where(~target_table(F.col("file_name")).isin(*TARGET_TABLES))
-               .select(target_table(F.col("file_name")).alias("target_table"),
-                       F.col("file_name").alias("source_file"), F.col("line_no").alias("source_line"),
-                       "line", F.lit("unknown target table").alias("reason")))
-    out = unknown
-    for p in parts:
-        out = out.unionByName(p)
+
+def quarantine(csv_lines: DataFrame) -> DataFrame:
+    """Every data line that fails validation for its target table, with the reason."""
+    out = unknown_target_lines(csv_lines)
+    for t in TARGET_TABLES:
+        out = out.unionByName(parse_table(csv_lines, t).where(F.col("reason").isNotNull())
+                              .select("target_table", "source_file", "source_line", "line", "reason"))
     return out
 
 

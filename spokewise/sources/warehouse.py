@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -114,21 +115,34 @@ def rebuild_warehouse(spark: SparkSession, csv_lines: DataFrame, db: str = DEFAU
                       reset: bool = False) -> DataFrame:
     """Full refresh of the three tables from the delivered files.
 
-    Creates the namespace and tables, writes the quarantine, then replaces
-    each table with exactly its valid delivered rows (repeats kept). A table
-    whose load fails keeps its previous rows. Returns one row per table with
-    the rows now loaded and the lines rejected.
+    Creates the namespace and tables, then replaces each table with exactly
+    its valid delivered rows (repeats kept) and writes every rejected line to
+    the quarantine. Each target's lines are parsed once and kept (memory and
+    disk) for both outputs; a lost block is recomputed from the landing table.
+    A table whose load fails keeps its previous rows. Returns one row per
+    table with the rows now loaded and the lines rejected.
     """
     create_namespace(spark, db, reset=reset)
     create_star_tables(spark, db)
-    rejected = write_quarantine(spark, csv_lines, db)
-    rejected_counts = dict(rejected.groupBy("target_table").count().collect())
-    results = []
+    results, rejected_parts, parsed_frames = [], [], []
     for name in TARGET_TABLES:
         columns = [f.name for f in TABLES[name].fields]
-        loaded = replace_table(spark, db, name, deliveries.valid_rows(csv_lines, name).select(*columns))
-        results.append((name, loaded.count(), int(rejected_counts.get(name, 0))))
-    return spark.createDataFrame(results, "table_name string, rows_loaded bigint, rows_rejected bigint")
+        parsed = deliveries.parse_table(csv_lines, name).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed_frames.append(parsed)
+        loaded = replace_table(spark, db, name, parsed.where(F.col("reason").isNull()).select(*columns))
+        rejected = parsed.where(F.col("reason").isNotNull()).select(
+            "target_table", "source_file", "source_line", "line", "reason")
+        rejected_parts.append(rejected)
+        results.append((name, loaded.count()))
+    quarantine = deliveries.unknown_target_lines(csv_lines)
+    for part in rejected_parts:
+        quarantine = quarantine.unionByName(part)
+    written = replace_table(spark, db, QUARANTINE_TABLE, quarantine)
+    rejected_counts = dict(written.groupBy("target_table").count().collect())
+    for parsed in parsed_frames:
+        parsed.unpersist()
+    rows = [(name, loaded, int(rejected_counts.get(name, 0))) for name, loaded in results]
+    return spark.createDataFrame(rows, "table_name string, rows_loaded bigint, rows_rejected bigint")
 
 
 # Merges ------------------------------------------------------------------------
