@@ -232,7 +232,7 @@ def customer_versions(table_rows: DataFrame, csv_lines: DataFrame) -> DataFrame:
     columns = [f.name for f in TABLES["dim_customer_info"].fields]
     base = (table_rows.where(F.col("customer_key").isNotNull()).select(*columns).distinct()
             .select(*columns,
-                    F.to_timestamp(F.lit("1900-01-01 00:00:00")).alias("valid_from"),
+                    F.lit("1900-01-01T00:00:00Z").cast("timestamp").alias("valid_from"),
                     F.lit(0).alias("origin"), F.lit(None).cast("bigint").alias("source_line")))
     delivered = (deliveries.parse_table(csv_lines, "dim_customer_info")
                  .where(F.col("reason").isNull() & F.col("customer_key").isNotNull())
