@@ -446,3 +446,23 @@ def stream_customer_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_streams.stream_customer_upserts(
         spark, data_dir, _stream_out(spark, "stream_customer_upserts", data_dir),
         read_star(spark, data_dir).customers, glob="csv_lines.parquet")
+
+
+# Further analyses --------------------------------------------------------------
+
+def product_line_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_star(spark, data_dir)
+    return categories.product_line_performance(t.sales, t.products)
+
+
+def product_affinity_lift(spark: SparkSession, data_dir: str, min_orders: int = 5) -> DataFrame:
+    return orders.product_affinity_lift(read_star(spark, data_dir).sales, min_orders)
+
+
+def on_time_shipping_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_star(spark, data_dir)
+    return profiles.on_time_shipping_by_country(t.sales, t.customers)
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    return categories.customer_rfm_scores(read_star(spark, data_dir).sales, as_of)

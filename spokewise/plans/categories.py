@@ -55,8 +55,8 @@ def yearly_category_performance(sales: DataFrame, products: DataFrame) -> DataFr
                                  "difference_from_previous_year", "level")
 
 
-def category_margin_by_year(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Dated revenue, cost of goods and gross margin per order year and category.
+def _margin_by_year(sales: DataFrame, products: DataFrame, attribute: str) -> DataFrame:
+    """Dated revenue, units, cost of goods and margin per order year and product attribute.
 
     Cost of goods is ``cost * quantity`` over lines where both are known; the
     margin subtracts it from revenue over lines where all three are known.
@@ -70,15 +70,32 @@ def category_margin_by_year(sales: DataFrame, products: DataFrame) -> DataFrame:
         F.sum(F.when(both_known, F.col("sales_amount"))).alias("amount_with_units"),
         F.sum(F.when(both_known, F.col("quantity"))).alias("units_with_amount"),
     ])
-    joined = attach(per_key, products, "sale_key", "product_key", ["category", "cost"])
+    joined = attach(per_key, products, "sale_key", "product_key", [attribute, "cost"])
     goods = F.col("cost") * F.col("units")
     margin = F.col("amount_with_units") - F.col("cost") * F.col("units_with_amount")
-    return joined.groupBy("order_year", "category").agg(
+    return joined.groupBy("order_year", attribute).agg(
         money(F.sum("amount")).alias("total_sales"),
+        F.sum("units").cast("bigint").alias("total_quantity"),
         money(F.sum(goods)).alias("goods_cost"),
         money(F.sum(margin)).alias("margin"))
 
 
+def category_margin_by_year(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Dated revenue, cost of goods and gross margin per order year and product category."""
+    return _margin_by_year(sales, products, "category").select(
+        "order_year", "category", "total_sales", "goods_cost", "margin")
+
+
+def product_line_performance(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Dated revenue, units, cost of goods, margin and margin share per year and product line.
+
+    ``margin_rate`` is margin divided by revenue, half up to 6 places (NULL
+    when revenue is 0 or NULL). Unmatched sales form the NULL product line.
+    """
+    out = _margin_by_year(sales, products, "product_line")
+    return out.withColumn("margin_rate", ratio(F.col("margin"), F.col("total_sales"), 6))
+
+
 def cost_band_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Dated revenue, units and cost of goods per product cost band."""
     per_key = _per_product(sales, [], [F.sum("sales_amount").alias("amount"),
@@ -146,3 +163,41 @@ def segment_revenue_by_year(sales: DataFrame) -> DataFrame:
     return joined.groupBy("order_year", "customer_segment").agg(
         money(F.sum("amount")).alias("total_sales"),
         F.countDistinct("customer_key").alias("customers"))
+
+
+RFM_QUANTILES = [0.2, 0.4, 0.6, 0.8]
+
+
+def customer_rfm_scores(sales: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:
+    """Recency, frequency and monetary scores (1-5) per sales customer key, for campaign targeting.
+
+    Recency is days from the last dated order to ``as_of`` (fewer days score
+    higher), frequency the distinct orders and monetary the dated revenue
+    (more scores higher). Score edges are the approximate 20/40/60/80
+    percentiles of all customers, from one mergeable ``percentile_approx``
+    aggregate; only those twelve numbers reach the driver, and every
+    customer is scored in parallel against them.
+    """
+    per_key = (dated(sales).where(F.col("customer_key").isNotNull())
+               .groupBy("customer_key")
+               .agg(F.datediff(as_of_date(as_of), F.max("order_date")).alias("recency_days"),
+                    F.countDistinct("order_number").alias("frequency"),
+                    money(F.sum("sales_amount")).alias("monetary")))
+    edges = per_key.agg(*[
+        F.percentile_approx(F.col(c).cast("double"), RFM_QUANTILES, 10000).alias(c)
+        for c in ("recency_days", "frequency", "monetary")]).collect()[0]
+
+    def score(col: str, higher_is_better: bool) -> F.Column:
+        cuts = edges[col] or []
+        value = F.col(col).cast("double")
+        bucket = F.lit(1)
+        for cut in cuts:
+            bucket = bucket + F.when(value > F.lit(cut), 1).otherwise(0)
+        bucket = F.when(value.isNull(), F.lit(None)).otherwise(bucket)
+        return (F.lit(6) - bucket if not higher_is_better else bucket).cast("int")
+
+    return per_key.select(
+        "customer_key", "recency_days", "frequency", "monetary",
+        score("recency_days", False).alias("recency_score"),
+        score("frequency", True).alias("frequency_score"),
+        score("monetary", True).alias("monetary_score"))

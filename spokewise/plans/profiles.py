@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions import age_category, as_of_date, money, year_boundaries
+from spokewise.functions import age_category, as_of_date, money, month_start, ratio, year_boundaries
 from spokewise.operators.joins import attach, dated, without_match
 from spokewise.operators.periods import compare_with_previous
 
@@ -99,3 +99,22 @@ def yearly_country_performance(sales: DataFrame, customers: DataFrame) -> DataFr
                                 "previous_sales", "difference", "change_level", mean_places=None)
     return out.select("order_year", "country", "current_sales", "avg_sales", "previous_sales",
                       "difference", "change_level")
+
+
+def on_time_shipping_by_country(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Shipped dated lines, lines shipped by their due date, and the on-time share per month and country.
+
+    A line is on time when its shipping date is on or before its due date;
+    lines without a due date count as shipped but not on time. Sales are
+    reduced per (month, customer) before the customer join.
+    """
+    shipped = dated(sales).where(F.col("shipping_date").isNotNull())
+    per_key = (shipped.groupBy(month_start("order_date").alias("order_month"),
+                               F.col("customer_key").alias("sale_key"))
+               .agg(F.count(F.lit(1)).alias("lines"),
+                    F.count(F.when(F.col("shipping_date") <= F.col("due_date"), 1)).alias("on_time")))
+    joined = attach(per_key, customers, "sale_key", "customer_key", ["country"])
+    return (joined.groupBy("order_month", "country")
+            .agg(F.sum("lines").cast("bigint").alias("shipped_lines"),
+                 F.sum("on_time").cast("bigint").alias("on_time_lines"))
+            .withColumn("on_time_rate", ratio(F.col("on_time_lines"), F.col("shipped_lines"), 6)))

@@ -108,3 +108,30 @@ def test_frequent_products(spark, folder):
             assert key not in got
         if key in got:
             assert 0.99 * lines <= got[key] <= lines
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_customer_rfm_scores(spark, folder):
+    d = os.path.join(data_root(), folder)
+    got = jobs.customer_rfm_scores(spark, d, "2025-01-01").collect()
+    _, exact = duckdb_rows("SELECT customer_key, date_diff('day', max(order_date), DATE '2025-01-01'), "
+                           "count(DISTINCT order_number), CAST(sum(sales_amount) AS DECIMAL(38,2)) "
+                           "FROM fact_sales WHERE order_date IS NOT NULL AND customer_key IS NOT NULL GROUP BY 1", d)
+    assert sorted((r.customer_key, r.recency_days, r.frequency, r.monetary) for r in got) == sorted(exact)
+    for measure, score in (("recency_days", "recency_score"), ("frequency", "frequency_score"),
+                           ("monetary", "monetary_score")):
+        assert all((r[score] is None) == (r[measure] is None) for r in got)
+        assert all(1 <= r[score] <= 5 for r in got if r[score] is not None)
+    # Customers whose dated lines all lack an amount have no spend and no spend score.
+    got = [r for r in got if r.monetary is not None]
+    # Scores follow the measures: more spend or orders never score lower, more idle days never higher.
+    by_money = sorted(got, key=lambda r: r.monetary)
+    assert all(a.monetary_score <= b.monetary_score for a, b in zip(by_money, by_money[1:]))
+    by_orders = sorted(got, key=lambda r: r.frequency)
+    assert all(a.frequency_score <= b.frequency_score for a, b in zip(by_orders, by_orders[1:]))
+    by_idle = sorted(got, key=lambda r: r.recency_days)
+    assert all(a.recency_score >= b.recency_score for a, b in zip(by_idle, by_idle[1:]))
+    # Spend is nearly unique per customer, so its scores split customers into fifths.
+    for s in range(1, 6):
+        share = sum(r.monetary_score <= s for r in got) / len(got)
+        assert abs(share - 0.2 * s) <= 0.02
