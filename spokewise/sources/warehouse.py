@@ -20,10 +20,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spokewise.operators.sequence import with_neighbour, with_position
 from spokewise.schemas import TABLES, TEXT_LIMITS
 from spokewise.session import work_dir
 from spokewise.sources import deliveries
@@ -238,15 +239,22 @@ def customer_versions(table_rows: DataFrame, csv_lines: DataFrame) -> DataFrame:
                  .where(F.col("reason").isNull() & F.col("customer_key").isNotNull())
                  .select(*columns, F.col("received_at").alias("valid_from"),
                          F.lit(1).alias("origin"), "source_line"))
-    versions = base.unionByName(delivered)
+    versions = base.unionByName(delivered).withColumn("_values", F.struct(*columns))
     # Table rows of one key tie on everything above; their own values break the tie.
-    in_order = Window.partitionBy("customer_key").orderBy(
-        "valid_from", "origin", "source_line", *[F.asc_nulls_first(c) for c in columns])
-    values = F.struct(*columns)
-    changed = versions.withColumn("previous", F.lag(values).over(in_order)).where(
-        F.col("previous").isNull() | ~F.col("previous").eqNullSafe(values))
-    valid_to = F.lead("valid_from").over(in_order)
-    return (changed.withColumn("valid_to", valid_to)
+    # Versions are placed in one order over all keys (not a window per key), so a
+    # customer with a huge number of versions is still spread over many tasks.
+    in_order = ["customer_key", "valid_from", "origin", "source_line",
+                *[F.asc_nulls_first(c) for c in columns]]
+    placed = with_neighbour(with_position(versions, in_order, "_position"), "_position",
+                            {"customer_key": "_previous_key", "_values": "_previous_values"}, -1)
+    changed = placed.where(
+        F.col("_previous_key").isNull()
+        | (F.col("_previous_key") != F.col("customer_key"))
+        | ~F.col("_previous_values").eqNullSafe(F.col("_values")))
+    kept = with_position(changed.select(*columns, "valid_from", "_position"), ["_position"], "_kept")
+    following = with_neighbour(kept, "_kept", {"customer_key": "_next_key", "valid_from": "_next_from"}, 1)
+    valid_to = F.when(F.col("_next_key") == F.col("customer_key"), F.col("_next_from"))
+    return (following.withColumn("valid_to", valid_to)
             .select(*columns, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current")))
 
 
