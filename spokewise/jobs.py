@@ -466,3 +466,8 @@ def on_time_shipping_by_country(spark: SparkSession, data_dir: str) -> DataFrame
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     return categories.customer_rfm_scores(read_star(spark, data_dir).sales, as_of)
+
+
+def customer_reactivation(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    t = read_star(spark, data_dir)
+    return profiles.customer_reactivation(t.sales, t.customers, as_of)

@@ -118,3 +118,38 @@ def on_time_shipping_by_country(sales: DataFrame, customers: DataFrame) -> DataF
             .agg(F.sum("lines").cast("bigint").alias("shipped_lines"),
                  F.sum("on_time").cast("bigint").alias("on_time_lines"))
             .withColumn("on_time_rate", ratio(F.col("on_time_lines"), F.col("shipped_lines"), 6)))
+
+
+def customer_reactivation(sales: DataFrame, customers: DataFrame,
+                          as_of: str | dt.date | None = None, lapse_months: int = 12) -> DataFrame:
+    """Customers whose last dated order is more than ``lapse_months`` before the reporting date.
+
+    For win-back campaigns: each lapsed sales customer key with its lifetime
+    dated spend, distinct orders, first and last order and days since the
+    last order, named from the customer dimension. The reporting date is
+    ``as_of``, or the latest dated order in the sales when unset, so the list
+    describes the data rather than the day it runs; that single date is the
+    only value read back to the driver. Sales reduce to one row per key before
+    the dimension is attached, so a key with most of the lines costs one
+    map-side-combined row per task; as everywhere, a key on several dimension
+    rows is listed once per row, and a key without one keeps NULL names.
+    """
+    lines = dated(sales).where(F.col("customer_key").isNotNull())
+    if as_of is None:
+        latest = dated(sales).agg(F.max("order_date").alias("d")).collect()[0]["d"]
+        report_date = F.lit(latest).cast("date")
+    else:
+        report_date = as_of_date(as_of)
+    per_key = (lines.groupBy("customer_key")
+               .agg(money(F.sum("sales_amount")).alias("total_sales"),
+                    F.countDistinct("order_number").alias("orders"),
+                    F.min("order_date").alias("first_order_date"),
+                    F.max("order_date").alias("last_order_date"))
+               .where(F.col("last_order_date") < F.add_months(report_date, -lapse_months)))
+    named = attach(per_key, customers, "customer_key", "customer_key",
+                   ["customer_number", "first_name", "last_name", "country"])
+    return named.select(
+        "customer_key", "customer_number", "first_name", "last_name", "country",
+        "first_order_date", "last_order_date",
+        F.datediff(report_date, F.col("last_order_date")).alias("days_since_last_order"),
+        "orders", "total_sales", report_date.alias("as_of_date"))

@@ -96,3 +96,37 @@ def test_empty_tables(spark):
     assert analyses.monthly_sales_trend(sales).count() == 0
     assert reports.customer_report(sales, customers).count() == 0
     assert reports.product_report(sales, products).count() == 0
+
+
+def test_reactivation_lapse_edge_and_default_date(spark):
+    from spokewise.plans import profiles
+    d = dt.date
+    # Made-up customers: key 1 last bought exactly a year before the reporting
+    # date (still active), key 2 one day earlier (lapsed), key 3 has no
+    # dimension row, key 4 sits on two dimension rows, and the NULL key and
+    # the undated line are ignored.
+    sales = spark.createDataFrame([
+        ("A", 10, 1, d(2023, 6, 30), None, None, D("5.00"), 1, D("5.00")),
+        ("B", 10, 2, d(2023, 6, 29), None, None, D("7.00"), 1, D("7.00")),
+        ("C", 10, 2, d(2022, 1, 1), None, None, D("3.00"), 1, D("3.00")),
+        ("C", 11, 2, d(2022, 1, 1), None, None, D("1.00"), 1, D("1.00")),
+        ("D", 10, 3, d(2020, 1, 1), None, None, D("2.00"), 1, D("2.00")),
+        ("E", 10, 4, d(2021, 1, 1), None, None, D("4.00"), 1, D("4.00")),
+        ("F", 10, None, d(2020, 1, 1), None, None, D("9.00"), 1, D("9.00")),
+        ("G", 10, 2, None, None, None, D("8.00"), 1, D("8.00")),
+        ("H", 10, 5, d(2024, 6, 30), None, None, D("1.00"), 1, D("1.00")),
+    ], SALES)
+    customers = spark.createDataFrame([
+        (1, 1, "C1", "Ann", "Lee", "X", None, None, None, None),
+        (2, 2, "C2", "Bo", "Kim", "Y", None, None, None, None),
+        (4, 4, "C4", "Cy", "Ng", "Z", None, None, None, None),
+        (4, 4, "C4b", "Cy", "Ng", "Z", None, None, None, None),
+    ], CUSTOMERS)
+    got = sorted(tuple(r) for r in profiles.customer_reactivation(sales, customers).collect())
+    assert got == [
+        (2, "C2", "Bo", "Kim", "Y", d(2022, 1, 1), d(2023, 6, 29), 367, 2, D("11.00"), d(2024, 6, 30)),
+        (3, None, None, None, None, d(2020, 1, 1), d(2020, 1, 1), 1642, 1, D("2.00"), d(2024, 6, 30)),
+        (4, "C4", "Cy", "Ng", "Z", d(2021, 1, 1), d(2021, 1, 1), 1276, 1, D("4.00"), d(2024, 6, 30)),
+        (4, "C4b", "Cy", "Ng", "Z", d(2021, 1, 1), d(2021, 1, 1), 1276, 1, D("4.00"), d(2024, 6, 30)),
+    ]
+    assert profiles.customer_reactivation(sales, customers, "2021-06-30").count() == 1
