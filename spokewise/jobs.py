@@ -471,3 +471,8 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str, as_of: AsOf = None)
 def customer_reactivation(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     t = read_star(spark, data_dir)
     return profiles.customer_reactivation(t.sales, t.customers, as_of)
+
+
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_star(spark, data_dir)
+    return categories.product_abc_classes(t.sales, t.products)

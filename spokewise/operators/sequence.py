@@ -52,3 +52,31 @@ def with_neighbour(df: DataFrame, position_col: str, columns: dict[str, str], st
     shifted = df.select((F.col(position_col) - F.lit(step)).alias(position_col),
                         *[F.col(name).alias(alias) for name, alias in columns.items()])
     return df.join(shifted, position_col, "left")
+
+
+def with_running_sum(df: DataFrame, order: Sequence[str | Column], value: str,
+                     running_col: str) -> DataFrame:
+    """Add ``running_col``: the sum of ``value`` over all rows up to and including this one along ``order``.
+
+    ``order`` should be a total order (end it with a unique key) so ties do
+    not make the result depend on the plan. The rows are range-sorted and
+    checkpointed; each sort partition sums its own rows (a window per
+    partition, so no task holds more than one sort partition), and the
+    totals of all earlier partitions, one row per partition and broadcast,
+    are added on top.
+    """
+    work_dir(df.sparkSession)
+    tagged = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = tagged.withColumn("_local", F.sum(value).over(within))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (tagged.groupBy("_part")
+               .agg(F.sum(value).alias("_part_sum"), F.count(value).alias("_part_values"))
+               .select("_part", F.coalesce(F.sum("_part_sum").over(before), F.lit(0)).alias("_offset"),
+                       F.coalesce(F.sum("_part_values").over(before), F.lit(0)).alias("_earlier_values")))
+    # As in SQL, the sum stays NULL until the first non-NULL value.
+    running = (F.when(F.col("_local").isNull() & (F.col("_earlier_values") == 0), F.lit(None))
+               .otherwise(F.col("_offset") + F.coalesce(F.col("_local"), F.lit(0))))
+    return (local.join(F.broadcast(offsets), "_part")
+            .withColumn(running_col, running)
+            .drop("_part", "_local", "_offset", "_earlier_values"))

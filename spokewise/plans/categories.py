@@ -16,6 +16,7 @@ from spokewise.functions import (as_of_date, cost_range, customer_segment, lifes
 from spokewise.operators.joins import attach, dated
 from spokewise.operators.periods import compare_with_previous
 from spokewise.operators.ranking import top_k_per_group
+from spokewise.operators.sequence import with_running_sum
 
 
 def _per_product(sales: DataFrame, keys: list, aggs: list) -> DataFrame:
@@ -201,3 +202,34 @@ def customer_rfm_scores(sales: DataFrame, as_of: str | dt.date | None = None) ->
         score("recency_days", False).alias("recency_score"),
         score("frequency", True).alias("frequency_score"),
         score("monetary", True).alias("monetary_score"))
+
+
+def product_abc_classes(sales: DataFrame, products: DataFrame,
+                        a_share: float = 0.8, b_share: float = 0.95) -> DataFrame:
+    """ABC classes of sold products by their part of dated revenue, for assortment and stock decisions.
+
+    Products (non-NULL sales product keys, with or without a dimension row)
+    are ranked by dated revenue, highest first, the product key breaking ties.
+    A product is class ``A`` while the products ranked above it hold less
+    than ``a_share`` of all dated revenue, ``B`` while they hold less than
+    ``b_share``, and ``C`` after that; so A is the fewest top products that
+    reach ``a_share``. The running revenue is a distributed prefix sum (no
+    window over all products in one task); the grand total is the one value
+    read back to the driver. A key on several dimension rows is listed once
+    per row, its running figures computed once per key.
+    """
+    per_key = (dated(sales).where(F.col("product_key").isNotNull())
+               .groupBy("product_key").agg(money(F.sum("sales_amount")).alias("total_sales")))
+    total = per_key.agg(F.sum("total_sales").alias("t")).collect()[0]["t"]
+    running = with_running_sum(per_key, [F.desc("total_sales"), F.asc("product_key")],
+                               "total_sales", "cumulative_sales")
+    grand = F.lit(float(total) if total is not None else None).cast("double")
+    before = (F.col("cumulative_sales") - F.col("total_sales")).cast("double") / grand
+    classed = running.select(
+        "product_key", "total_sales", money(F.col("cumulative_sales")).alias("cumulative_sales"),
+        (F.col("cumulative_sales").cast("double") / grand).alias("cumulative_share"),
+        F.when(before < a_share, "A").when(before < b_share, "B").otherwise("C").alias("abc_class"))
+    named = attach(classed, products, "product_key", "product_key", ["product_name", "category"])
+    return named.select("product_key", "product_name", "category", "total_sales",
+                        "cumulative_sales", "cumulative_share", "abc_class")
+

@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from spokewise.operators.sequence import with_neighbour, with_position
+from spokewise.operators.sequence import with_neighbour, with_position, with_running_sum
 
 
 def _rows():
@@ -56,3 +56,38 @@ def test_neighbours_match_the_sorted_list(spark):
         assert (r.prev_k, r.prev_t) == ((before.k, before.t) if before else (None, None))
         assert r.next_k == (after.k if after else None)
     assert by_pos[0].prev_k is None and by_pos[n - 1].next_k is None
+
+
+def test_running_sum_matches_a_sorted_prefix_sum(spark):
+    rng = random.Random(5)
+    # Made-up amounts with repeats, negatives and NULLs; the id makes the order total.
+    rows = [(i, rng.choice([None, -3, 0, 1, 2, 2, 7, 40])) for i in range(2500)]
+    df = spark.createDataFrame(rows, "id int, amount int").repartition(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r.id: r.running for r in
+               with_running_sum(df, [F.desc_nulls_last("amount"), "id"], "amount", "running").collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    expected, total = {}, 0
+    for i, a in sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0])):
+        total += a or 0
+        expected[i] = total
+    assert got == expected
+
+
+def test_running_sum_is_null_only_before_the_first_value(spark):
+    # Made-up rows: NULLs sort first and fill whole sort partitions, then values follow.
+    rows = [(i, None) for i in range(600)] + [(600 + i, 1) for i in range(600)] + \
+           [(1200 + i, None) for i in range(600)]
+    df = spark.createDataFrame(rows, "id int, amount int")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r.id: r.running for r in
+               with_running_sum(df, ["id"], "amount", "running").collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert all(got[i] is None for i in range(600))
+    assert [got[600 + i] for i in range(600)] == list(range(1, 601))
+    assert all(got[1200 + i] == 600 for i in range(600))
+
