@@ -206,8 +206,11 @@ def append_sales_deliveries(spark: SparkSession, csv_lines: DataFrame, db: str =
     location = _table_location(spark, db, SALES_LINES_TABLE)
     create_namespace(spark, db)
     delivered = deliveries.valid_rows(csv_lines, "fact_sales")
+    # Range-partitioning on (file, line) keeps a small file's lines in one task
+    # and splits a very large file's lines over several, so no delivery is
+    # written by a single task however big it is.
     (delivered.select("source_line", *columns, F.col("source_file").alias("load_batch"))
-     .repartition("load_batch")
+     .repartitionByRange("load_batch", "source_line")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_batch").parquet(location))
     if not table_exists(spark, db, SALES_LINES_TABLE):
