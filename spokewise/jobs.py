@@ -476,3 +476,8 @@ def customer_reactivation(spark: SparkSession, data_dir: str, as_of: AsOf = None
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_star(spark, data_dir)
     return categories.product_abc_classes(t.sales, t.products)
+
+
+def category_cross_sell(spark: SparkSession, data_dir: str, min_orders: int = 1) -> DataFrame:
+    t = read_star(spark, data_dir)
+    return orders.category_cross_sell(t.sales, t.products, min_orders)
