@@ -1,4 +1,4 @@
-"""Neighbouring rows in one order over the whole table, without gathering a key into one task.
+"""Positions, neighbouring rows and running sums in one order over the whole table.
 
 A window partitioned by a key sends every row of that key to a single task;
 when one key holds a large share of the rows, that task holds them all.
@@ -6,7 +6,8 @@ Here rows are range-sorted over the whole table instead (Spark samples the
 sort columns, so even one key's rows are split across partitions), each row
 is numbered with its position in that order, and the row before or after is
 found by an equi-join on position: a unique key, so the join is evenly
-spread whatever the data's skew.
+spread whatever the data's skew. Running sums work the same way: each sort
+partition sums its own rows and adds the totals of the partitions before it.
 """
 
 from __future__ import annotations
