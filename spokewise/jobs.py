@@ -481,3 +481,7 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_cross_sell(spark: SparkSession, data_dir: str, min_orders: int = 1) -> DataFrame:
     t = read_star(spark, data_dir)
     return orders.category_cross_sell(t.sales, t.products, min_orders)
+
+
+def delivery_lag_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.delivery_lag(read_csv_lines(spark, data_dir))

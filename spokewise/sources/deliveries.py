@@ -184,3 +184,29 @@ def audit_arrivals(csv_lines: DataFrame) -> DataFrame:
         F.coalesce(F.col("valid_lines"), F.lit(0)).cast("bigint").alias("valid_lines"),
         F.coalesce(F.col("rejected_lines"), F.lit(0)).cast("bigint").alias("rejected_lines"),
         (F.col("received_at") > F.col("first_received_at")).alias("repeat_delivery"))
+
+
+def delivery_lag(csv_lines: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per delivered sales file: how many days after their order date its lines arrived.
+
+    Uses each file's earliest arrival and its valid lines with an order
+    date; a line's lag is whole days from its order date to the arrival's UTC
+    day. Line count, minimum, maximum and mean lag are exact; the median is
+    ``percentile_approx`` (a mergeable sketch, so a huge file is summarised
+    per task instead of being gathered into one). Watching these per file
+    shows feeds that start to deliver old orders late. A file without any
+    valid dated line (a header-only file, say) has no lag and is left out;
+    the delivery audit lists every file.
+    """
+    arrival_day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / 86_400_000_000).cast("int"))
+    valid = (parse_table(csv_lines, "fact_sales")
+             .where(F.col("reason").isNull() & F.col("order_date").isNotNull())
+             .select("source_file", "received_at",
+                     F.datediff(arrival_day, F.col("order_date")).alias("lag_days")))
+    return valid.groupBy("source_file").agg(
+        F.min("received_at").alias("received_at"),
+        F.count(F.lit(1)).alias("dated_lines"),
+        F.min("lag_days").alias("min_lag_days"),
+        F.percentile_approx("lag_days", 0.5, accuracy).alias("median_lag_days"),
+        F.max("lag_days").alias("max_lag_days"),
+        F.avg(F.col("lag_days").cast("double")).alias("mean_lag_days"))

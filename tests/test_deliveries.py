@@ -77,3 +77,24 @@ def test_every_data_line_lands_once(spark):
     assert audit[T1].repeat_delivery and not audit[T0].repeat_delivery
     assert (audit[T1].data_lines, audit[T1].valid_lines, audit[T1].rejected_lines) == (2, 1, 1)
     assert lines.where(F.col("line_no") == 1).count() == 2
+
+
+def test_delivery_lag_per_file(spark):
+    # Made-up deliveries: file a arrives twice (the later copy is ignored), with
+    # an undated and an invalid line; file b has one same-day line.
+    a_lines = [SALES_HEADER,
+               "SO1,1,2,2023-12-31,,,1.00,1,1.00",
+               "SO2,1,2,2023-12-22,,,1.00,1,1.00",
+               "SO3,1,2,2023-11-02,,,1.00,1,1.00",
+               "SO4,,,,,,,,",
+               "not,a,sales,line"]
+    files = [("incoming/fact_sales/a.csv", T0, a_lines),
+             ("incoming/fact_sales/a.csv", T1, [SALES_HEADER, "SO9,1,2,2020-01-01,,,1.00,1,1.00"]),
+             ("incoming/fact_sales/b.csv", T1, [SALES_HEADER, "SO5,1,2,2024-01-01,,,1.00,1,1.00"]),
+             ("incoming/dim_customer_info/c.csv", T1, ["header", "1,1,C1,A,B,X,M,F,1990-01-01,2020-01-01"])]
+    got = {r.source_file: r for r in deliveries.delivery_lag(_lines(spark, files)).collect()}
+    assert set(got) == {"incoming/fact_sales/a.csv", "incoming/fact_sales/b.csv"}
+    a, b = got["incoming/fact_sales/a.csv"], got["incoming/fact_sales/b.csv"]
+    assert (a.dated_lines, a.min_lag_days, a.median_lag_days, a.max_lag_days) == (3, 1, 10, 60)
+    assert abs(a.mean_lag_days - 71 / 3) < 1e-9 and a.received_at == T0
+    assert (b.dated_lines, b.min_lag_days, b.median_lag_days, b.max_lag_days, b.mean_lag_days) == (1, 0, 0, 0, 0.0)
