@@ -173,6 +173,10 @@ def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.daily_sales(read_star(spark, data_dir).sales)
 
 
+def weekday_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.weekday_sales_profile(read_star(spark, data_dir).sales)
+
+
 def monthly_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.monthly_moving_average(read_star(spark, data_dir).sales)
 

@@ -24,6 +24,23 @@ def daily_sales(sales: DataFrame) -> DataFrame:
         F.sum("quantity").cast("bigint").alias("total_quantity"))
 
 
+def weekday_sales_profile(sales: DataFrame) -> DataFrame:
+    """Revenue, distinct orders, lines and units per order year and ISO weekday (1 = Monday).
+
+    For planning staffing and promotions by day of week. Distinct orders are
+    counted within each (year, weekday) cell.
+    """
+    day = F.weekday("order_date") + 1
+    return (dated(sales)
+            .groupBy(F.year("order_date").cast("int").alias("order_year"),
+                     day.cast("int").alias("iso_weekday"),
+                     F.date_format("order_date", "EEEE").alias("weekday_name"))
+            .agg(money(F.sum("sales_amount")).alias("total_sales"),
+                 F.countDistinct("order_number").alias("orders"),
+                 F.count(F.lit(1)).alias("lines"),
+                 F.sum("quantity").cast("bigint").alias("total_quantity")))
+
+
 def _monthly_totals(sales: DataFrame) -> DataFrame:
     return (dated(sales).groupBy(month_start("order_date").alias("order_month"))
             .agg(money(F.sum("sales_amount")).alias("total_sales")))
