@@ -396,6 +396,11 @@ def customer_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
                                             warehouse_db(data_dir) + "_merged")
 
 
+def customer_country_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_star(spark, data_dir)
+    return warehouse.country_moves(t.customers, read_csv_lines(spark, data_dir))
+
+
 def publish_reports(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Publish the report views over this folder's tables, registered in place (not copied)."""
     db = warehouse_db(data_dir) + "_published"

@@ -225,14 +225,8 @@ def append_sales_deliveries(spark: SparkSession, csv_lines: DataFrame, db: str =
     return spark.table(f"`{db}`.`{CURRENT_SALES_VIEW}`")
 
 
-def customer_versions(table_rows: DataFrame, csv_lines: DataFrame) -> DataFrame:
-    """Every version of each customer from the table and later deliveries, with its validity.
-
-    Table rows are valid from 1900-01-01 00:00 UTC; a delivered row from its
-    file's earliest arrival. Versions of a key are ordered by valid_from,
-    then table rows before delivered ones, then source line; a version equal
-    to the one before it is dropped, and each version is valid until the next.
-    """
+def _kept_versions(table_rows: DataFrame, csv_lines: DataFrame) -> DataFrame:
+    """Distinct consecutive versions of each customer, numbered ``_kept`` in (key, order) order."""
     columns = [f.name for f in TABLES["dim_customer_info"].fields]
     base = (table_rows.where(F.col("customer_key").isNotNull()).select(*columns).distinct()
             .select(*columns,
@@ -254,13 +248,48 @@ def customer_versions(table_rows: DataFrame, csv_lines: DataFrame) -> DataFrame:
         F.col("_previous_key").isNull()
         | (F.col("_previous_key") != F.col("customer_key"))
         | ~F.col("_previous_values").eqNullSafe(F.col("_values")))
-    kept = with_position(changed.select(*columns, "valid_from", "_position"), ["_position"], "_kept")
+    return with_position(changed.select(*columns, "valid_from", "_position"), ["_position"], "_kept")
+
+
+def customer_versions(table_rows: DataFrame, csv_lines: DataFrame) -> DataFrame:
+    """Every version of each customer from the table and later deliveries, with its validity.
+
+    Table rows are valid from 1900-01-01 00:00 UTC; a delivered row from its
+    file's earliest arrival. Versions of a key are ordered by valid_from,
+    then table rows before delivered ones, then source line; a version equal
+    to the one before it is dropped, and each version is valid until the next.
+    """
+    columns = [f.name for f in TABLES["dim_customer_info"].fields]
+    kept = _kept_versions(table_rows, csv_lines)
     following = with_neighbour(kept, "_kept", {"customer_key": "_next_key", "valid_from": "_next_from"}, 1)
     valid_to = F.when(F.col("_next_key") == F.col("customer_key"), F.col("_next_from"))
     return (following.withColumn("valid_to", valid_to)
             .select(*columns, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current")))
 
 
+def country_moves(table_rows: DataFrame, csv_lines: DataFrame) -> DataFrame:
+    """Moves between countries in the customer version history, per old and new country.
+
+    A move is a version whose country differs (NULL-safely) from the
+    previous version of the same customer, in the order of
+    ``customer_versions``. Per (from_country, to_country): the moves, the
+    distinct customers who made them, and the first and last time one took
+    effect. Useful to check address data and to restate regional reports.
+    Several table rows of one key all date from 1900-01-01 and are ordered
+    by their values, so moves among them carry that date.
+    """
+    kept = _kept_versions(table_rows, csv_lines)
+    with_previous = with_neighbour(
+        kept, "_kept", {"customer_key": "_previous_key", "country": "from_country"}, -1)
+    moves = with_previous.where((F.col("_previous_key") == F.col("customer_key"))
+                                & ~F.col("from_country").eqNullSafe(F.col("country")))
+    return (moves.groupBy("from_country", F.col("country").alias("to_country"))
+            .agg(F.count(F.lit(1)).alias("moves"),
+                 F.countDistinct("customer_key").alias("customers"),
+                 F.min("valid_from").alias("first_moved_at"),
+                 F.max("valid_from").alias("last_moved_at")))
+
+
 def write_customer_history(spark: SparkSession, table_rows: DataFrame, csv_lines: DataFrame,
                            db: str = DEFAULT_DB) -> DataFrame:
     """Write and return the customer version history (rewritten whole, so reruns change nothing)."""
