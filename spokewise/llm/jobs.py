@@ -7,10 +7,12 @@ table and returns a digest of the result that is small enough to compare.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm import language_id, simhash
+from spokewise.llm import language_id, packing, simhash
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,3 +34,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     trees = language_id.train(docs, ~held_out)
     return language_id.identify(docs.select("doc_id", "text", held_out.alias("held_out")), trees).select(
         "doc_id", "held_out", "lang_pred", "score", "bits_per_byte")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents tokenized and packed into sequences of 2048 tokens.
+
+    ``tokenizer_dir`` holds ``word_bpe_49k.json``; it defaults to the folder
+    named by the environment variable TOKENIZER_DIR.
+    """
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        tokenizer = f.read()
+    return packing.pack_documents(read_corpus(spark, data_dir, "documents"), tokenizer)
