@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm import language_id, packing, simhash
+from spokewise.llm import language_id, packing, repeated_text, simhash
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,3 +45,10 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         tokenizer = f.read()
     return packing.pack_documents(read_corpus(spark, data_dir, "documents"), tokenizer)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document once strings of 200 bytes that occur elsewhere are removed."""
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    return repeated_text.remove_repeats(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
