@@ -10,6 +10,7 @@ one task's open windows.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -19,64 +20,59 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from spokewise.llm.texts import bounded_slices
 
-CACHED_WORDS = 1 << 20     # words whose ids a task remembers
+CACHED_WORDS = 600_000     # words whose ids a worker remembers, and as many older ones
 WINDOW_BITS = 40           # a window id is the task's number above, the window's number in it below
 
 PIECES = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
 
-class WordEncoder:
-    """Token ids of whole texts, encoding every distinct word once.
+class WordEncoder(dict):
+    """Token ids of words, each encoded when first met, and of whole texts made of them.
 
     The tokenizer must split at white space before anything else, drop it and
-    lower-case the rest, so that a text's ids are its words' ids in a row, and
-    give a comma or full stop after an ASCII word a token of its own.
+    lower-case the rest, so that a text's ids are its words' ids in a row; keep
+    a run of letters together; work on UTF-8 bytes; and give a comma or full
+    stop after a word a token of its own.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
-        from tokenizers import Tokenizer
+        super().__init__()
+        self._older: dict[str, bytes] = {}
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
-        """Ids of each text followed by ``end_id``."""
-        split = [self._words(text) for text in texts]
-        known = self._known
-        missing = {word for words in split for word in words if word not in known}
-        if len(known) + len(missing) > CACHED_WORDS:
-            known.clear()
-            missing = {word for words in split for word in words}
-        self._learn(missing)
-        end = np.array([end_id], dtype="<u4").tobytes()
-        return [np.frombuffer(b"".join([known[word] for word in words]) + end, dtype="<u4")
-                for words in split]
-
-    def _learn(self, words: set[str]) -> None:
-        known = self._known
-        parts = {word: self._parts(word) for word in words}
-        new = list({part for pair in parts.values() for part in pair if part not in known})
-        for part, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[part] = np.array(found.ids, dtype="<u4").tobytes()
-        for word, pair in parts.items():
-            known[word] = b"".join([known[part] for part in pair])
-
-    @staticmethod
-    def _words(text: str) -> list[str]:
+        self._model = self._tokenizer.model
+        self._as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a text as little-endian unsigned 32-bit integers."""
+        if len(self) > CACHED_WORDS:
+            self._older = dict(self)
+            self.clear()
         # Python also splits at these four control characters, which are no white space to a tokenizer.
         if "\x1c" in text or "\x1d" in text or "\x1e" in text or "\x1f" in text:
-            return [word for word in text.split(" ") if word]
-        return text.split()
-
-    @staticmethod
-    def _parts(word: str) -> tuple[str, ...]:
-        """Pieces whose ids make up the word's; few words differ once case and a final mark are gone."""
-        stem, mark = (word[:-1], word[-1]) if word[-1] in ",." else (word, "")
-        if not (stem.isascii() and stem.isalnum()):
-            return (word,)
-        return (stem.lower(), mark) if mark else (stem.lower(),)
+            return b"".join([self[word] for word in text.split(" ") if word])
+        return b"".join(map(self.__getitem__, text.split()))
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._older.get(word) or self._encode_word(word)
+        self[word] = ids
+        return ids
+
+    def _encode_word(self, word: str) -> bytes:
+        stem = word[:-1] if word[-1] in ",." else word
+        if stem.isalpha() and max(stem) <= "\xff":
+            # Latin letters only: skip the steps that could not change or split them.
+            if stem is not word:
+                return self[stem] + self[word[-1]]
+            if word != (lower := word.lower()):
+                return self[lower]
+            spelled = word if word.isascii() else self._as_bytes.pre_tokenize_str(word)[0][0]
+            return array("I", [token.id for token in self._model.tokenize(spelled)]).tobytes()
+        return array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -186,12 +182,13 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, window_tokens: int = 20
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, windows = _encoder(shared.value), Windows(window_tokens)
+        end = array("I", [end_id]).tobytes()
         first = TaskContext.get().partitionId() << WINDOW_BITS
         for batch in batches:
             for part in bounded_slices(batch, "text", 4 << 20):
-                texts = [text or "" for text in part.column("text").to_pylist()]
                 filled = []
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(texts, end_id)):
+                for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
+                    ids = np.frombuffer(encoder.encode(text or "") + end, dtype="<u4")
                     for start in range(0, len(ids), window_tokens):
                         full = windows.place(Piece(doc_id, start, ids[start:start + window_tokens], len(ids)))
                         if full:
