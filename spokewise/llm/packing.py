@@ -25,7 +25,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from spokewise.llm.texts import bounded_slices
 
-CACHED_WORDS = 600_000     # words whose ids a worker remembers, and as many older ones
+CACHED_WORDS = 1_500_000     # words whose ids a worker remembers, and as many older ones
 WINDOW_BITS = 40           # a window id is the task's number above, the window's number in it below
 
 PIECES = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
