@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from spokewise.llm.anchors import find_stretches
-from spokewise.llm.texts import bounded_slices
+from spokewise.llm.texts import bounded_slices, with_body
 from spokewise.session import work_dir
 
 BLOCK_SYMBOLS = 1 << 20     # text that one transform covers, unless a single group is longer
@@ -110,7 +110,7 @@ def _stretch_rows(docs: DataFrame, min_bytes: int, anchor: int) -> DataFrame:
         find, "doc long, same int, start int, count int, anchor long, content long")
 
 
-def _edges(docs: DataFrame, wanted: DataFrame, min_bytes: int, anchor: int) -> DataFrame:
+def _edges(rows: DataFrame, text_col: str, wanted: DataFrame, min_bytes: int, anchor: int) -> DataFrame:
     """Texts around the anchors of the ``wanted`` stretches, which get longer anchors than before.
 
     ``before`` and ``after`` are the bytes on either side of a new anchor, as
@@ -120,7 +120,7 @@ def _edges(docs: DataFrame, wanted: DataFrame, min_bytes: int, anchor: int) -> D
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in bounded_slices(batch, "body", 1 << 20):
+            for part in bounded_slices(with_body(batch, text_col), "body", 1 << 20):
                 rows: list[tuple] = []
                 for doc, same, body, stretches in zip(*[part.column(c).to_pylist() for c in
                                                         ("doc", "same", "body", "stretches")]):
@@ -142,7 +142,7 @@ def _edges(docs: DataFrame, wanted: DataFrame, min_bytes: int, anchor: int) -> D
                 yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(columns, types)], names)
 
     per_text = wanted.groupBy("doc", "same").agg(F.collect_list(F.struct("start", "count")).alias("stretches"))
-    return (docs.select("doc", "same", "body").join(per_text, ["doc", "same"])
+    return (rows.join(per_text, ["doc", "same"])
             .mapInArrow(cut, "doc long, same int, start int, count int, anchor long, content long, "
                              "before binary, after binary"))
 
@@ -224,11 +224,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, id_col: str = "doc_id"
     work_dir(docs.sparkSession)
     added = ["kept", "n_bytes", "n_removed", "n_spans"]
     columns = [c for c in docs.columns if c not in added]
-    row = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"),
-        F.coalesce(F.col(id_col).cast("long"), F.lit(0)).alias("doc"), F.hash(text_col).alias("same"),
-        F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("body"))
-    texts = row.select("doc", "same", "body")
+    keys = [F.coalesce(F.col(id_col).cast("long"), F.lit(0)).alias("doc"), F.hash(text_col).alias("same")]
+    texts = docs.select(*keys, F.col(text_col).cast("binary").alias("body"))
+    # Both joins below take exactly these rows, so Spark shuffles the texts once for the two.
+    rows = docs.select(*keys, F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"))
 
     stretches = _stretch_rows(texts, min_bytes, int(min_bytes * FIRST_ANCHOR))
     groups = (stretches.groupBy("anchor")
@@ -240,7 +239,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, id_col: str = "doc_id"
              .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "same", "start", "count")).alias("one"))
              .checkpoint())
     longer = int(min_bytes * EDGE_ANCHOR)
-    edges = _edges(texts, kinds.select("one.*"), min_bytes, longer)
+    edges = _edges(rows, text_col, kinds.select("one.*"), min_bytes, longer)
     spans = (shared.filter("not mixed").select("doc", "same", "start", "count")
              .unionAll(mixed.join(kinds.filter("n > 1").select("anchor", "content"), ["anchor", "content"])
                        .select("doc", "same", "start", "count"))
@@ -249,7 +248,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, id_col: str = "doc_id"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in bounded_slices(batch, "body", 4 << 20):
+            for part in bounded_slices(with_body(batch, text_col), "body", 4 << 20):
                 kept, removed, runs = [], [], []
                 for body, spans in zip(part.column("body").to_pylist(), part.column("spans").to_pylist()):
                     pieces, end, n = [], 0, 0
@@ -267,7 +266,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, id_col: str = "doc_id"
                      pc.binary_length(part.column("body")).cast(pa.int64()),
                      pa.array(removed, type=pa.int64()), pa.array(runs, type=pa.int64())], ["row", *added])
 
-    out = StructType([StructField("row", row.schema["row"].dataType), StructField("kept", BinaryType()),
+    out = StructType([StructField("row", rows.schema["row"].dataType), StructField("kept", BinaryType()),
                       *[StructField(name, LongType()) for name in added[1:]]])
-    return (row.join(per_text, ["doc", "same"], "left").select("row", "body", "spans")
+    return (rows.join(per_text, ["doc", "same"], "left").select("row", "spans")
             .mapInArrow(cut, out).select("row.*", *added))

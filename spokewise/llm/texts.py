@@ -24,3 +24,9 @@ def bounded_slices(batch: pa.RecordBatch, column: str, max_bytes: int) -> Iterat
         stop = max(int(np.searchsorted(ends, before + max_bytes, side="right")), start + 1)
         yield batch.slice(start, stop - start)
         start = stop
+
+
+def with_body(batch: pa.RecordBatch, text_col: str) -> pa.RecordBatch:
+    """Add ``body``, the UTF-8 bytes of field ``text_col`` of the batch's ``row``; null texts are empty."""
+    texts = pc.struct_field(batch.column("row"), text_col)
+    return batch.append_column("body", pc.fill_null(texts.cast(pa.binary()), b""))
