@@ -230,9 +230,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, id_col: str = "doc_id"
     rows = docs.select(*keys, F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"))
 
     stretches = _stretch_rows(texts, min_bytes, int(min_bytes * FIRST_ANCHOR))
+    # Saved, so that the join below shuffles it by itself and Spark can split frequent anchors.
     groups = (stretches.groupBy("anchor")
               .agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("a"), F.max("content").alias("b"))
-              .filter("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("mixed")))
+              .filter("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("mixed")).checkpoint())
     shared = stretches.join(groups, "anchor").checkpoint()
     mixed = shared.filter("mixed")
     kinds = (mixed.groupBy("anchor", "content")
