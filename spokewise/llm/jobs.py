@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm import language_id, packing, repeated_text, simhash
+from spokewise.llm import language_id, packing, personal_data, repeated_text, simhash
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,3 +52,23 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
     return repeated_text.remove_repeats(docs).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and positions of personal data in every document.
+
+    The counts and ``base_sha256`` cover emails, IP addresses, card and phone
+    numbers; ``spans`` also lists user addresses and account identifiers.
+    """
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    base = F.filter("spans", lambda s: s["kind"].isin(personal_data.BASE_KINDS))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return personal_data.find_personal_data(docs).select(
+        "doc_id", *[count(kind) for kind in personal_data.BASE_KINDS],
+        F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
