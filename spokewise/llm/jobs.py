@@ -12,7 +12,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm import language_id, packing, personal_data, repeated_text, simhash
+from spokewise.llm import hilbert_shards, language_id, packing, personal_data, repeated_text, simhash, url_filter
+
+# Hosts and path starts whose pages are allowed or blocked whatever else is known about them.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,3 +81,15 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return personal_data.find_personal_data(docs).select(
         "doc_id", *[count(kind) for kind in personal_data.BASE_KINDS],
         F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 40 shards along a Hilbert curve of language, source and size."""
+    return hilbert_shards.hilbert_shards(read_corpus(spark, data_dir, "documents"), 40).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its URL, with ``URL_RULES`` and learned path templates."""
+    return url_filter.judge_urls(read_corpus(spark, data_dir, "pages"), URL_RULES)
