@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm import hilbert_shards, language_id, packing, personal_data, repeated_text, simhash, url_filter
+from spokewise.llm import (embedding_dedup, hilbert_shards, language_id, nearest, packing, personal_data, repeated_text,
+                           simhash, url_filter)
 
 # Hosts and path starts whose pages are allowed or blocked whatever else is known about them.
 URL_RULES = [
@@ -93,3 +94,13 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL, with ``URL_RULES`` and learned path templates."""
     return url_filter.judge_urls(read_corpus(spark, data_dir, "pages"), URL_RULES)
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings of equal label with a cosine of at least 0.93, linked and grouped."""
+    return embedding_dedup.near_duplicate_vectors(read_corpus(spark, data_dir, "embeddings"), min_cosine=0.93)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, by Euclidean distance."""
+    return nearest.nearest_neighbours(read_corpus(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
