@@ -159,7 +159,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93, id_col:
                                              ["id", "linked", "links"])
 
     cells = dealt.withColumn("cell", F.col("own"))
-    asking = dealt.withColumn("cell", F.explode("probes"))
+    asking = dealt.withColumn("cell", F.explode("probes")).withColumn("probes", F.lit(None).cast("array<bigint>"))
     found = (meet(cells, asking, ["label", "cell"]).mapInArrow(compare, "id long, linked long, links long").checkpoint())
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(found, "id", "linked").withColumnRenamed("node", "id")

@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm import (embedding_dedup, hilbert_shards, language_id, nearest, packing, personal_data, repeated_text,
-                           simhash, url_filter)
+from spokewise.llm import (embedding_dedup, hilbert_shards, language_id, nearest, packing, personal_data, piece_lattice,
+                           repeated_text, simhash, url_filter)
 
 # Hosts and path starts whose pages are allowed or blocked whatever else is known about them.
 URL_RULES = [
@@ -104,3 +104,16 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one, by Euclidean distance."""
     return nearest.nearest_neighbours(read_corpus(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document, and the CRC-32 of the text decoded from them.
+
+    ``tokenizer_dir`` holds ``piece_bpe_32k.model``; it defaults to the folder
+    named by the environment variable TOKENIZER_DIR.
+    """
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    encoded = piece_lattice.encode_documents(read_corpus(spark, data_dir, "documents"), model)
+    return piece_lattice.decode_documents(encoded, model).select(
+        "doc_id", F.size("ids").alias("n_pieces"), "ids", F.crc32(F.col("text").cast("binary")).alias("decoded_crc32"))
