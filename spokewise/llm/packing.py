@@ -9,6 +9,7 @@ one task's open windows.
 
 from __future__ import annotations
 
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -25,9 +26,11 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from spokewise.llm.texts import bounded_slices
 
-CACHED_WORDS = 1_500_000     # words whose ids a worker remembers, and as many older ones
+CACHED_WORDS = 700_000     # words whose ids a worker remembers, and as many older ones
 WINDOW_BITS = 40           # a window id is the task's number above, the window's number in it below
 
+_MARK_AFTER_MARK = re.compile(r"(?:[^\w\s]|[_İ])[,.]")
+
 PIECES = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
 
@@ -55,6 +58,13 @@ class WordEncoder(dict):
         # Python also splits at these four control characters, which are no white space to a tokenizer.
         if "\x1c" in text or "\x1d" in text or "\x1e" in text or "\x1f" in text:
             return b"".join([self[word] for word in text.split(" ") if word])
+        # Fewer distinct words: lower case is the tokenizer's own step, and a
+        # mark is a token of its own unless it follows another mark.
+        if text.isascii() and "<" not in text:
+            text = text.lower()
+        if not _MARK_AFTER_MARK.search(text):
+            for mark in ", ", ". ", ".\n":
+                text = text.replace(mark, " " + mark)
         return b"".join(map(self.__getitem__, text.split()))
 
     def __missing__(self, word: str) -> bytes:

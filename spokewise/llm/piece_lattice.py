@@ -3,14 +3,15 @@
 Texts are cut into words, and each distinct word is encoded once per worker.
 All new words of a batch go through the same relational steps: their
 substrings up to the longest piece are exploded, joined to the piece table on
-equal hashes, grouped by word and end position, and a fold over the positions
-keeps the best-scoring way to reach each one (Viterbi). Nothing is shuffled
-and memory is bounded by a batch and the remembered words.
-
-The piece scores are used as log probabilities, as in a unigram model. For a
-vocabulary that was made by merging pairs this gives the best-scoring pieces,
-which need not be those that merging would choose; decoding restores the text
-either way.
+equal hashes and grouped by end position, and a fold over the positions keeps
+the way to spell the word up to each one (Viterbi). Nothing is shuffled and
+memory is bounded by a batch and the remembered words.
+
+In a vocabulary made by merging pairs, a path is the encoder's own exactly if
+merging leaves every two neighbouring pieces as they are. So each position has
+one way to reach it, and a step is allowed or not instead of being scored; the
+ids equal those of the model's own encoder. Which pairs stay apart is asked of
+the model once per pair.
 """
 
 from __future__ import annotations
@@ -25,11 +26,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from spokewise.llm.texts import bounded_slices
 
 SPACE = "▁"           # stands for a space inside pieces
-UNKNOWN_PENALTY = 10.0     # below the lowest score, for a character without a piece
+NO_PIECE = -2
+FILTER_BITS = 22           # of a hash, to rule out most substrings before the join
 CACHED_WORDS = 600_000
 LATTICE_CHARACTERS = 1 << 19
 # A word is a run of spaces with what follows up to the next space or line break.
@@ -42,9 +45,11 @@ class PieceLattice(dict):
 
     def __init__(self, model: bytes) -> None:
         super().__init__()
-        pieces = SentencePieceProcessor(model_proto=model)
+        proto = ModelProto.FromString(model)
+        proto.normalizer_spec.add_dummy_prefix = False
+        self._model = pieces = SentencePieceProcessor(model_proto=proto.SerializeToString())
         ids = range(pieces.get_piece_size())
-        texts = pieces.id_to_piece(list(ids))
+        self._texts = texts = pieces.id_to_piece(list(ids))
         self._bytes = {int(text[3:5], 16): i for i, text in zip(ids, texts) if pieces.is_byte(i)}
         plain = [i for i in ids if not (pieces.is_byte(i) or pieces.is_control(i) or pieces.is_unknown(i)
                                         or pieces.is_unused(i))]
@@ -54,8 +59,9 @@ class PieceLattice(dict):
         hashes = np.array([self._hash_of(texts[i]) for i in plain])
         order = np.argsort(hashes)
         self._hash, self._id = hashes[order], np.array(plain)[order]
-        score = np.array([pieces.get_score(i) for i in plain], dtype=np.float64)
-        self._score, self._unknown = score[order], score.min() - UNKNOWN_PENALTY
+        self._maybe = np.zeros(1 << FILTER_BITS, dtype=bool)
+        self._maybe[self._hash & np.uint64(len(self._maybe) - 1)] = True
+        self._apart: dict[int, bool] = {}
 
     @staticmethod
     def _longer(hashes: np.ndarray, characters: np.ndarray) -> np.ndarray:
@@ -85,51 +91,68 @@ class PieceLattice(dict):
             start = stop
         return [np.frombuffer(b"".join(map(self.__getitem__, own)), dtype=np.int32) for own in words]
 
+    def _stay_apart(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Whether merging leaves pieces ``before`` and ``after`` as they are; -1 stands for no piece."""
+        pairs, place = np.unique(before.astype(np.int64) << 32 | after, return_inverse=True)
+        known = self._apart
+        for pair in pairs.tolist():
+            if pair not in known:
+                left, right = pair >> 32, pair & 0xFFFFFFFF
+                wanted = [right] if left < 0 else [left, right]
+                known[pair] = self._model.encode("".join([self._texts[i] for i in wanted])) == wanted
+        return np.array([known[pair] for pair in pairs.tolist()], dtype=bool)[place]
+
     def _add(self, words: list[str]) -> None:
-        width = len(words[-1])
-        characters = np.frombuffer("".join([w.replace(" ", SPACE).ljust(width, "\0") for w in words])
-                                   .encode("utf-32-le", "surrogatepass"), dtype="<u4").reshape(len(words), width)
-        flat = characters.ravel()
-        # best[w, p]: score of the best way to spell the first p characters of word w.
-        best = np.full((len(words), width + 1), -np.inf)
-        best[:, 0] = 0
-        piece = np.full((len(words), width + 1), -1, dtype=np.int32)
-        length = np.ones((len(words), width + 1), dtype=np.int32)
+        width, sizes = len(words[-1]), np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        flat = np.frombuffer("".join([w.replace(" ", SPACE).ljust(width, "\0") for w in words])
+                             .encode("utf-32-le", "surrogatepass"), dtype="<u4")
         edges = []
         hashes = np.ones(len(flat) + 1, dtype=np.uint64)
         for size in range(1, min(self._longest, width) + 1):
             # Explode all substrings of this size and join them to the pieces.
             hashes = self._longer(hashes[:-1], flat[size - 1:])
-            slot = np.minimum(np.searchsorted(self._hash, hashes), len(self._hash) - 1)
-            found = np.flatnonzero(self._hash[slot] == hashes)
-            word, start = np.divmod(found, width)
+            found = np.flatnonzero(self._maybe[hashes & np.uint64(len(self._maybe) - 1)])
+            slot = np.minimum(np.searchsorted(self._hash, hashes[found]), len(self._hash) - 1)
+            equal = self._hash[slot] == hashes[found]
+            word, start = np.divmod(found[equal], width)
             inside = start + size <= width
-            edges.append((word[inside], start[inside] + size, slot[found[inside]], size))
-        word, end, slot, size = (np.concatenate([np.broadcast_to(e[k], e[0].shape) for e in edges]) for k in range(4))
-        # Group by end position, the longest piece first, which wins among equals.
-        order = np.lexsort((-size, end))
-        word, end, slot, size = word[order], end[order], slot[order], size[order]
+            edges.append((word[inside], start[inside] + size, self._id[slot[equal][inside]], size))
+        word, end, piece, size = (np.concatenate([np.broadcast_to(e[k], e[0].shape) for e in edges]) for k in range(4))
+        order = np.argsort(end, kind="stable")
+        word, end, piece, size = word[order], end[order], piece[order], size[order]
         cuts = np.searchsorted(end, np.arange(1, width + 2))
+        # last[w, p]: the piece that ends word w's spelling up to position p; -1 where there is
+        # none before, NO_PIECE for a character spelled in bytes, which nothing merges with.
+        last = np.full((len(words), width + 1), NO_PIECE, dtype=np.int64)
+        length = np.ones((len(words), width + 1), dtype=np.int64)
         for position in range(1, width + 1):
-            best[:, position] = best[:, position - 1] + self._unknown
-            low, high = cuts[position - 1], cuts[position]
-            for same in np.split(np.arange(low, high), np.flatnonzero(np.diff(size[low:high])) + 1):
-                if len(same):
-                    w, step, s = word[same], int(size[same[0]]), slot[same]
-                    score = best[w, position - step] + self._score[s]
-                    better = score > best[w, position]
-                    w, s = w[better], s[better]
-                    best[w, position], piece[w, position], length[w, position] = score[better], self._id[s], step
-        for row, text in enumerate(words):
-            at, ids = len(text), []
-            while at:
-                if piece[row, at] < 0:
-                    spelled = text[at - 1].replace(" ", SPACE).encode("utf-8", "surrogatepass")
-                    ids += [self._bytes[b] for b in reversed(spelled)]
-                else:
-                    ids.append(int(piece[row, at]))
-                at -= int(length[row, at])
-            self[text] = array("i", reversed(ids)).tobytes()
+            these = slice(cuts[position - 1], cuts[position])
+            w, step, own = word[these], size[these], piece[these]
+            before = last[w, position - step]
+            stays = self._stay_apart(np.where(before == NO_PIECE, -1, before), own)
+            last[w[stays], position], length[w[stays], position] = own[stays], step[stays]
+        # Walk back from every word's end, all words at once.
+        at, rows, ids = sizes.copy(), np.arange(len(words)), []
+        walked = []
+        while len(rows):
+            walked.append((rows, at[rows], last[rows, at[rows]]))
+            at[rows] -= length[rows, at[rows]]
+            rows = rows[at[rows] > 0]
+        row, end, ids = (np.concatenate(part) for part in zip(*walked))
+        order = np.lexsort((end, row))
+        row, end, ids = row[order], end[order], ids[order]
+        cuts = np.searchsorted(row, np.arange(len(words) + 1)).tolist()
+        spelled = set(row[ids == NO_PIECE].tolist())
+        data = ids.astype(np.int32).tobytes()
+        for number, text in enumerate(words):
+            low, high = cuts[number], cuts[number + 1]
+            if number in spelled:
+                own = []
+                for position, i in zip(end[low:high].tolist(), ids[low:high].tolist()):
+                    own += [i] if i != NO_PIECE else [self._bytes[b] for b in text[position - 1].encode()]
+                self[text] = array("i", own).tobytes()
+            else:
+                self[text] = data[4 * low:4 * high]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids."""
@@ -147,7 +170,7 @@ def encode_documents(docs: DataFrame, model: bytes, id_col: str = "doc_id", text
 
     ``model`` is the content of a SentencePiece model file that keeps texts as
     they are, puts a space before them and spells unknown characters in bytes.
-    A null or empty text has no ids. Repeated rows stay repeated; other columns
+    A null or empty text has no ids. The sign ``▁`` in a text counts as a space. Repeated rows stay repeated; other columns
     are ignored; an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
