@@ -26,7 +26,6 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from spokewise.llm.texts import bounded_slices
 
-CACHED_WORDS = 700_000     # words whose ids a worker remembers, and as many older ones
 WINDOW_BITS = 40           # a window id is the task's number above, the window's number in it below
 
 _MARK_AFTER_MARK = re.compile(r"(?:[^\w\s]|[_İ])[,.]")
@@ -43,8 +42,9 @@ class WordEncoder(dict):
     stop after a word a token of its own.
     """
 
-    def __init__(self, tokenizer_json: str) -> None:
+    def __init__(self, tokenizer_json: str, remembered_words: int = 700_000) -> None:
         super().__init__()
+        self._limit = remembered_words
         self._older: dict[str, bytes] = {}
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._model = self._tokenizer.model
@@ -52,7 +52,7 @@ class WordEncoder(dict):
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
-        if len(self) > CACHED_WORDS:
+        if len(self) > self._limit:
             self._older = dict(self)
             self.clear()
         # Python also splits at these four control characters, which are no white space to a tokenizer.
@@ -86,9 +86,9 @@ class WordEncoder(dict):
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> WordEncoder:
+def _encoder(tokenizer_json: str, remembered_words: int) -> WordEncoder:
     """One encoder per worker process, whose known words serve all of its tasks."""
-    return WordEncoder(tokenizer_json)
+    return WordEncoder(tokenizer_json, remembered_words)
 
 
 @dataclass
@@ -174,7 +174,7 @@ def _rows(filled: list[tuple[int, list[Piece]]]) -> pa.RecordBatch:
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, window_tokens: int = 2048, end_id: int = 1,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", remembered_words: int = 700_000) -> DataFrame:
     """Pack every document into windows of ``window_tokens``; returns one row per piece.
 
     A document is its whole text's ids (without special tokens) and then
@@ -187,11 +187,13 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, window_tokens: int = 20
     Repeated rows are packed once each; a null id stays null; other columns
     are ignored. ``tokenizer_json`` is the content of a tokenizer file whose
     ids for a text are the ids of its words in a row (see ``WordEncoder``).
+    Each worker remembers the ids of up to twice ``remembered_words``, at
+    about 200 bytes a word; fewer take less memory and more time.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, windows = _encoder(shared.value), Windows(window_tokens)
+        encoder, windows = _encoder(shared.value, remembered_words), Windows(window_tokens)
         end = array("I", [end_id]).tobytes()
         first = TaskContext.get().partitionId() << WINDOW_BITS
         for batch in batches:

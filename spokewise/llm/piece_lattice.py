@@ -23,6 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -33,8 +34,9 @@ from spokewise.llm.texts import bounded_slices
 SPACE = "▁"           # stands for a space inside pieces
 NO_PIECE = -2
 FILTER_BITS = 22           # of a hash, to rule out most substrings before the join
-CACHED_WORDS = 600_000
-LATTICE_CHARACTERS = 1 << 19
+CACHED_WORDS = 400_000     # whose ids a worker remembers
+DECODED_ROWS = 1000
+LATTICE_CHARACTERS = 1 << 19   # of words that go through the steps together
 # A word is a run of spaces with what follows up to the next space or line break.
 _WORDS = re.compile(r"\n| *[^ \n]+| +")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -53,8 +55,9 @@ class PieceLattice(dict):
         self._bytes = {int(text[3:5], 16): i for i, text in zip(ids, texts) if pieces.is_byte(i)}
         plain = [i for i in ids if not (pieces.is_byte(i) or pieces.is_control(i) or pieces.is_unknown(i)
                                         or pieces.is_unused(i))]
-        self._spelled = {i: texts[i].replace(SPACE, " ").encode() for i in plain} | {
+        spelled = {i: texts[i].replace(SPACE, " ").encode() for i in plain} | {
             i: bytes([value]) for value, i in self._bytes.items()}
+        self._spelled = pa.array([spelled.get(i, b"") for i in ids], type=pa.binary())
         self._longest = max(len(texts[i]) for i in plain)
         hashes = np.array([self._hash_of(texts[i]) for i in plain])
         order = np.argsort(hashes)
@@ -154,9 +157,15 @@ class PieceLattice(dict):
             else:
                 self[text] = data[4 * low:4 * high]
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of piece ids."""
-        return b"".join(map(self._spelled.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """The texts of lists of piece ids; a null list gives an empty text."""
+        ids = pc.fill_null(ids, pa.scalar([], type=ids.type))
+        # The pieces' bytes lie one after the other once they are joined to the ids.
+        spelled = self._spelled.take(ids.flatten())
+        places = np.frombuffer(spelled.buffers()[1], dtype=np.int32, count=len(spelled) + 1)
+        ends = places[np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy())])].tolist()
+        data = memoryview(spelled.buffers()[2] or b"")
+        return [str(data[start:end], "utf-8", "replace")[1:] for start, end in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -197,8 +206,10 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = _lattice(shared.value)
         for batch in batches:
-            texts = [lattice.decode(np.array(ids or [], dtype=np.int32)) for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, type=pa.string())],
-                                             ["doc_id", "ids", "text"])
+            for start in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(start, DECODED_ROWS)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array(lattice.decode(part.column("ids")), type=pa.string())],
+                    ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")

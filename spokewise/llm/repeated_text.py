@@ -37,6 +37,9 @@ def repeated_prefixes(text: np.ndarray, length: int) -> np.ndarray:
     ``text`` holds non-negative integers. Strings that run over the end are
     never repeated; separators that must not match have to be unique.
     """
+    if len(text) <= length:
+        return np.zeros(len(text), dtype=bool)
+    text = np.append(text, text.max(initial=0) + 1)     # ends every suffix in a symbol of its own
     n = len(text)
     # Sort suffixes by their first ``length`` symbols, doubling the sorted prefix.
     _, rank = np.unique(text, return_inverse=True)
@@ -80,7 +83,7 @@ def repeated_prefixes(text: np.ndarray, length: int) -> np.ndarray:
     shared = ~border[:-1] | ~border[1:]
     found = np.empty(n, dtype=bool)
     found[order] = shared
-    return found
+    return found[:-1]
 
 
 def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
