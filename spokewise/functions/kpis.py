@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spokewise.functions.dates import month_boundaries
-from spokewise.functions.numeric import round_half_up
+from spokewise.functions.numeric import exact_ratio, round_half_up
 
 
 def lifespan_months(first_order: Column, last_order: Column) -> Column:
@@ -35,6 +35,5 @@ def average_monthly_value(total: Column, lifespan: Column) -> Column:
 
 def orders_per_revenue(orders: Column, total: Column) -> Column:
     """0 when revenue is 0, else orders divided by revenue, half up to 12 places."""
-    per_amount = round_half_up(
-        F.try_divide(orders.cast("decimal(20,0)"), total.cast("decimal(38,2)")), 12)
+    per_amount = exact_ratio(orders, total, 12, num_scale=0, den_scale=2)
     return F.when(total == 0, F.lit(0).cast("decimal(38,12)")).otherwise(per_amount)

@@ -55,7 +55,8 @@ def exact_ratio(numerator: Column, denominator: Column, places: int,
     signed = F.when((a < 0) != (b < 0), -magnitude).otherwise(magnitude)
     unit = F.lit("1" if places == 0 else "0." + "0" * (places - 1) + "1").cast(
         f"decimal({places + 1},{places})")
-    return (signed.cast("decimal(38,0)") * unit).cast(f"decimal(38,{places})")
+    # The whole-number quotient has 19 digits at most; a wider type would cost decimal places.
+    return (signed.cast("decimal(20,0)") * unit).cast(f"decimal(38,{places})")
 
 
 def percent_hundredths(part: Column, whole: Column) -> Column:

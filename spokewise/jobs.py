@@ -402,11 +402,16 @@ def customer_country_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_reports(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
-    """Publish the report views over this folder's tables, registered in place (not copied)."""
+    """Publish the report views over this folder's tables, read where they are.
+
+    The views name the tables by path, so every read lists the files anew and
+    sees rows that landed after publishing.
+    """
     db = warehouse_db(data_dir) + "_published"
-    for name in ("fact_sales", "dim_customer_info", "dim_product_info"):
-        warehouse.register_external(spark, db, name, f"{data_dir.rstrip('/')}/{name}.parquet")
-    return report_views.publish_reports(spark, db, as_of)
+    warehouse.create_namespace(spark, db)
+    tables = {name: f"parquet.`{data_dir.rstrip('/')}/{name}.parquet`"
+              for name in ("fact_sales", "dim_customer_info", "dim_product_info")}
+    return report_views.publish_reports(spark, db, as_of, tables)
 
 
 def sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -417,44 +422,48 @@ def sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Streams ---------------------------------------------------------------------
 #
-# Each stream reads its table's file from the data folder as a file stream and
+# Each stream reads its table's files from the data folder as a file stream and
 # keeps its checkpoint under a stable folder for that data folder, so running
 # the job again resumes where it stopped (and finds nothing new to do).
 
+def _stream_source(data_dir: str, table: str) -> str:
+    """Path pattern of a table's files, whether it is stored as one file or as a folder of part files."""
+    return f"{data_dir.rstrip('/')}/{table}.parquet*"
+
+
 def _stream_out(spark: SparkSession, name: str, data_dir: str) -> str:
     return stream_folder(spark, name, warehouse_db(data_dir))
 
 
 def stream_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_streams.stream_sales_totals(
-        spark, data_dir, _stream_out(spark, "stream_sales_totals", data_dir), glob="fact_sales.parquet")
+        spark, _stream_source(data_dir, "fact_sales"), _stream_out(spark, "stream_sales_totals", data_dir))
 
 
 def stream_monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_streams.stream_monthly_sales_trend(
-        spark, data_dir, _stream_out(spark, "stream_monthly_sales_trend", data_dir),
-        glob="fact_sales.parquet")
+        spark, _stream_source(data_dir, "fact_sales"), _stream_out(spark, "stream_monthly_sales_trend", data_dir))
 
 
 def stream_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_streams.stream_csv_quarantine(
-        spark, data_dir, _stream_out(spark, "stream_csv_quarantine", data_dir), glob="csv_lines.parquet")
+        spark, _stream_source(data_dir, "csv_lines"), _stream_out(spark, "stream_csv_quarantine", data_dir))
 
 
 def stream_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_streams.stream_sales_ingest(
-        spark, data_dir, _stream_out(spark, "stream_sales_ingest", data_dir), glob="csv_lines.parquet")
+        spark, _stream_source(data_dir, "csv_lines"), _stream_out(spark, "stream_sales_ingest", data_dir))
 
 
 def stream_delivery_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_streams.stream_delivery_revenue(
-        spark, data_dir, _stream_out(spark, "stream_delivery_revenue", data_dir), glob="csv_lines.parquet")
+        spark, _stream_source(data_dir, "csv_lines"), _stream_out(spark, "stream_delivery_revenue", data_dir))
 
 
 def stream_customer_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_streams.stream_customer_upserts(
-        spark, data_dir, _stream_out(spark, "stream_customer_upserts", data_dir),
-        read_star(spark, data_dir).customers, glob="csv_lines.parquet")
+        spark, _stream_source(data_dir, "csv_lines"), _stream_out(spark, "stream_customer_upserts", data_dir),
+        read_star(spark, data_dir).customers)
 
 
 # Further analyses --------------------------------------------------------------

@@ -8,6 +8,9 @@ use ``percentile_approx``, a mergeable summary with a bounded rank error.
 
 from __future__ import annotations
 
+import math
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,8 +82,8 @@ def frequent_products(spark: SparkSession, sales: DataFrame, share: float = 0.01
     per-product counts are combined map-side, so a product on a tenth of all
     lines is counted without moving its lines.
     """
-    total = sales.count()
-    threshold = share * total
+    # In decimals: a binary fraction times the total can land just above a whole number.
+    least = math.ceil(Decimal(str(share)) * sales.count())
     return (sales.where(F.col("product_key").isNotNull())
             .groupBy("product_key").agg(F.count(F.lit(1)).alias("lines"))
-            .where(F.col("lines") >= F.lit(threshold)))
+            .where(F.col("lines") >= F.lit(least)))

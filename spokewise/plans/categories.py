@@ -213,7 +213,8 @@ def product_abc_classes(sales: DataFrame, products: DataFrame,
     A product is class ``A`` while the products ranked above it hold less
     than ``a_share`` of all dated revenue, ``B`` while they hold less than
     ``b_share``, and ``C`` after that; so A is the fewest top products that
-    reach ``a_share``. The running revenue is a distributed prefix sum (no
+    reach ``a_share``. If there is no revenue at all, every product is ``C``
+    and has no share. The running revenue is a distributed prefix sum (no
     window over all products in one task); the grand total is the one value
     read back to the driver. A key on several dimension rows is listed once
     per row, its running figures computed once per key.
@@ -224,10 +225,10 @@ def product_abc_classes(sales: DataFrame, products: DataFrame,
     running = with_running_sum(per_key, [F.desc("total_sales"), F.asc("product_key")],
                                "total_sales", "cumulative_sales")
     grand = F.lit(float(total) if total is not None else None).cast("double")
-    before = (F.col("cumulative_sales") - F.col("total_sales")).cast("double") / grand
+    before = F.try_divide((F.col("cumulative_sales") - F.col("total_sales")).cast("double"), grand)
     classed = running.select(
         "product_key", "total_sales", money(F.col("cumulative_sales")).alias("cumulative_sales"),
-        (F.col("cumulative_sales").cast("double") / grand).alias("cumulative_share"),
+        F.try_divide(F.col("cumulative_sales").cast("double"), grand).alias("cumulative_share"),
         F.when(before < a_share, "A").when(before < b_share, "B").otherwise("C").alias("abc_class"))
     named = attach(classed, products, "product_key", "product_key", ["product_name", "category"])
     return named.select("product_key", "product_name", "category", "total_sales",

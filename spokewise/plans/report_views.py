@@ -92,8 +92,10 @@ SELECT product_key, product_name, category, subcategory, cost,
             ELSE CAST(round(try_divide(total_sales, CAST(product_lifespan AS DECIMAL(10,0))), 6)
                       AS DECIMAL(38,6)) END AS average_monthly_revenue,
        CASE WHEN total_sales = 0 THEN CAST(0 AS DECIMAL(38,12))
-            ELSE CAST(round(try_divide(CAST(total_orders AS DECIMAL(20,0)), total_sales), 12)
-                      AS DECIMAL(38,12)) END AS average_order_monthly_revenue
+            ELSE CAST(((CAST(total_orders AS DECIMAL(18,0)) * 200000000000000 + CAST(abs(total_sales) * 100 AS DECIMAL(24,0)))
+                       div (CAST(abs(total_sales) * 100 AS DECIMAL(24,0)) * 2))
+                      * if(total_sales < 0, -0.000000000001, 0.000000000001) AS DECIMAL(38,12))
+            END AS average_order_monthly_revenue
 FROM k
 """
 
@@ -102,15 +104,18 @@ def _as_of_sql(as_of: str | dt.date | None) -> str:
     return "current_date()" if as_of is None else f"DATE '{dt.date.fromisoformat(str(as_of))}'"
 
 
-def publish_reports(spark: SparkSession, db: str, as_of: str | dt.date | None = None) -> DataFrame:
+def publish_reports(spark: SparkSession, db: str, as_of: str | dt.date | None = None,
+                    tables: dict[str, str] | None = None) -> DataFrame:
     """Create or replace views ``db.customer_report`` and ``db.product_report``.
 
     The views read ``db.fact_sales``, ``db.dim_customer_info`` and
-    ``db.dim_product_info`` when queried. Returns each view's name and the
-    rows it returns right after publishing.
+    ``db.dim_product_info`` when queried, or what ``tables`` names in their
+    place. Returns each view's name and the rows it returns right after
+    publishing.
     """
-    names = {"sales": f"`{db}`.`fact_sales`", "customers": f"`{db}`.`dim_customer_info`",
-             "products": f"`{db}`.`dim_product_info`", "as_of": _as_of_sql(as_of)}
+    used = {name: f"`{db}`.`{name}`" for name in ("fact_sales", "dim_customer_info", "dim_product_info")} | (tables or {})
+    names = {"sales": used["fact_sales"], "customers": used["dim_customer_info"],
+             "products": used["dim_product_info"], "as_of": _as_of_sql(as_of)}
     views = {"customer_report": CUSTOMER_REPORT_SQL, "product_report": PRODUCT_REPORT_SQL}
     counts = []
     for view, text in views.items():

@@ -125,7 +125,8 @@ def data_lines(csv_lines: DataFrame, table: str | None = None) -> DataFrame:
     lines = csv_lines
     if table is not None:
         lines = lines.where(F.col("file_name").startswith(f"{INCOMING}{table}/"))
-    return first_arrivals(lines.where(F.col("line_no") > 1))
+    # Arrivals are compared before headers go: a first arrival may hold nothing else.
+    return first_arrivals(lines).where(F.col("line_no") > 1)
 
 
 def parse_table(csv_lines: DataFrame, table: str) -> DataFrame:

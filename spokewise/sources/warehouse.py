@@ -187,6 +187,8 @@ def register_external(spark: SparkSession, db: str, name: str, path: str) -> Dat
     create_namespace(spark, db)
     if not table_exists(spark, db, name):
         spark.sql(f"CREATE TABLE `{db}`.`{name}` USING parquet LOCATION '{path}'")
+    else:
+        spark.catalog.refreshTable(f"{db}.{name}")     # files may have landed since
     return spark.table(f"`{db}`.`{name}`")
 
 

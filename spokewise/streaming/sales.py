@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions import exact_ratio, money, month_label, month_start
 from spokewise.operators.joins import dated
-from spokewise.streaming.runner import (overwrite_result, read_stream, run_to_end,
+from spokewise.streaming.runner import (overwrite_result, read_result, read_stream, run_to_end,
                                         use_rocksdb_state)
 
 MEASURE = "decimal(38,2)"
@@ -39,8 +39,12 @@ def stream_sales_totals(spark: SparkSession, source_folder: str, out: str,
               .dropDuplicates(["order_number"]).groupBy().agg(F.count(F.lit(1)).alias("orders")))
     run_to_end(orders.writeStream.outputMode("complete").foreachBatch(overwrite_result(f"{out}/orders")),
                f"{out}/checkpoint-orders")
-    s = spark.read.parquet(f"{out}/sums")
-    o = spark.read.parquet(f"{out}/orders")
+    # One row each, also while no line has arrived.
+    s = read_result(spark, f"{out}/sums", "total_sales decimal(22,2), total_quantity bigint, "
+                                          "price_sum decimal(22,2), price_count bigint").agg(
+        *[F.sum(c).alias(c) for c in ("total_sales", "total_quantity", "price_sum", "price_count")])
+    o = read_result(spark, f"{out}/orders", "orders bigint").agg(
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"))
     measures = s.select(
         money(F.col("total_sales")).alias("Total Sales"),
         F.col("total_quantity").cast(MEASURE).alias("Total Quantity"),
@@ -67,8 +71,8 @@ def stream_monthly_sales_trend(spark: SparkSession, source_folder: str, out: str
               .groupBy("month").agg(F.count(F.lit(1)).alias("total_customers")))
     run_to_end(buyers.writeStream.outputMode("complete").foreachBatch(overwrite_result(f"{out}/buyers")),
                f"{out}/checkpoint-buyers")
-    t = spark.read.parquet(f"{out}/totals")
-    b = spark.read.parquet(f"{out}/buyers")
+    t = read_result(spark, f"{out}/totals", "month date, total_sales decimal(22,2), total_quantity bigint")
+    b = read_result(spark, f"{out}/buyers", "month date, total_customers bigint")
     # One row per month on both sides, so this join is tiny.
     joined = t.join(b, "month", "left")
     return (joined.orderBy("month")
