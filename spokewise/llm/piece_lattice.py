@@ -34,7 +34,7 @@ from spokewise.llm.texts import bounded_slices
 SPACE = "▁"           # stands for a space inside pieces
 NO_PIECE = -2
 FILTER_BITS = 22           # of a hash, to rule out most substrings before the join
-CACHED_WORDS = 400_000     # whose ids a worker remembers
+CACHED_WORDS = 300_000     # whose ids a worker remembers, and as many older ones
 DECODED_ROWS = 1000
 LATTICE_CHARACTERS = 1 << 19   # of words that go through the steps together
 # A word is a run of spaces with what follows up to the next space or line break.
@@ -65,6 +65,7 @@ class PieceLattice(dict):
         self._maybe = np.zeros(1 << FILTER_BITS, dtype=bool)
         self._maybe[self._hash & np.uint64(len(self._maybe) - 1)] = True
         self._apart: dict[int, bool] = {}
+        self._older: dict[str, bytes] = {}
 
     @staticmethod
     def _longer(hashes: np.ndarray, characters: np.ndarray) -> np.ndarray:
@@ -82,8 +83,12 @@ class PieceLattice(dict):
         """Piece ids of each text."""
         words = [_WORDS.findall(" " + text) if text else [] for text in texts]
         if len(self) > CACHED_WORDS:
+            self._older = dict(self)
             self.clear()
-        new = sorted({word for own in words for word in own if word not in self}, key=len)
+        missing = set().union(*words).difference(self)
+        again = missing.intersection(self._older)
+        self.update({word: self._older[word] for word in again})
+        new = sorted(missing - again, key=len)
         start = 0
         while start < len(new):
             # Words of similar length share a lattice of bounded size.
