@@ -15,9 +15,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.plans import analyses, approx, categories, orders, profiles, quality, reports, trends
+from spokewise.plans import analyses, approx, categories, forecasts, orders, profiles, quality, reports, trends
 from spokewise.plans import report_views, widened
-from spokewise.sources import deliveries, warehouse
+from spokewise.sources import deliveries, repairs, warehouse
 from spokewise.sources.tables import read_csv_lines, read_star
 from spokewise.streaming import deliveries as delivery_streams
 from spokewise.streaming import sales as sales_streams
@@ -503,3 +503,34 @@ def category_cross_sell(spark: SparkSession, data_dir: str, min_orders: int = 1)
 
 def delivery_lag_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.delivery_lag(read_csv_lines(spark, data_dir))
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_star(spark, data_dir)
+    return widened.sales_cube(t.sales, t.customers, t.products)
+
+
+def recommended_products(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    return orders.recommended_products(read_star(spark, data_dir).sales, n)
+
+
+def category_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_star(spark, data_dir)
+    return forecasts.category_sales_forecast(t.sales, t.products)
+
+
+def repurchase_propensity(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    return forecasts.repurchase_propensity(read_star(spark, data_dir).sales, as_of)
+
+
+def monthly_sales_development(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.monthly_sales_development(read_csv_lines(spark, data_dir))
+
+
+def restated_country_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.restated_country_sales(read_star(spark, data_dir).sales,
+                                           customer_change_history(spark, data_dir))
+
+
+def repair_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repairs.repair_quarantine(spark, read_csv_lines(spark, data_dir), warehouse_db(data_dir) + "_repaired")

@@ -153,3 +153,32 @@ def customer_reactivation(sales: DataFrame, customers: DataFrame,
         "first_order_date", "last_order_date",
         F.datediff(report_date, F.col("last_order_date")).alias("days_since_last_order"),
         "orders", "total_sales", report_date.alias("as_of_date"))
+
+
+def restated_country_sales(sales: DataFrame, versions: DataFrame) -> DataFrame:
+    """Yearly revenue per country, by where customers lived when they ordered and by where they live now.
+
+    ``versions`` is the customer change history. A sale belongs to the version
+    valid at the start of its order day, and to the customer's current one; without
+    such a version its country is NULL. Sales are reduced to one row per
+    customer and day first, and versions that no day starts in are dropped, so
+    even a customer with a huge share of both meets at most days with days.
+    """
+    daily = (dated(sales).groupBy("customer_key", "order_date").agg(F.sum("sales_amount").alias("amount")))
+    day = F.unix_date("order_date") * F.lit(86_400_000_000)
+    starts, ends = F.unix_micros("valid_from"), F.unix_micros("valid_to")
+    first_day = F.ceil(starts / 86_400_000_000) * F.lit(86_400_000_000)
+    valid = (versions.select(F.col("customer_key").alias("_key"), "country", starts.alias("_from"), ends.alias("_to"),
+                             first_day.alias("_first_day"))
+             .where(F.col("_to").isNull() | (F.col("_first_day") < F.col("_to"))))
+    current = versions.where("is_current").select(F.col("customer_key").alias("_key"), "country")
+    year, none = F.year("order_date").alias("order_year"), F.lit(None).cast("decimal(38,2)")
+    at_order = (daily.join(valid, (F.col("customer_key") == F.col("_key")) & (F.col("_from") <= day)
+                           & (F.col("_to").isNull() | (day < F.col("_to"))), "left")
+                .select(year, "country", F.col("amount").alias("then"), none.alias("now")))
+    now = (daily.groupBy("customer_key", year).agg(F.sum("amount").alias("amount"))
+           .join(current, F.col("customer_key") == F.col("_key"), "left")
+           .select("order_year", "country", none.alias("then"), F.col("amount").alias("now")))
+    return at_order.unionByName(now).groupBy("order_year", "country").agg(
+        money(F.coalesce(F.sum("then"), F.lit(0))).alias("sales_at_order"),
+        money(F.coalesce(F.sum("now"), F.lit(0))).alias("sales_now"))

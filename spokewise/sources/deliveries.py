@@ -21,10 +21,11 @@ generated JVM code, one pass per delivery, with no Python per line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, ShortType, StringType
 
+from spokewise.functions import exact_ratio, money, month_start
 from spokewise.schemas import TABLES, TEXT_LIMITS
 
 INCOMING = "incoming/"
@@ -54,9 +55,15 @@ def first_arrivals(csv_lines: DataFrame) -> DataFrame:
             .drop("first_received_at"))
 
 
-def check_lines(lines: DataFrame, table: str) -> DataFrame:
+def without_carriage_return(line: str) -> Column:
+    """The line's text without one trailing carriage return."""
+    return F.regexp_replace(F.col(line), "\r$", "")
+
+
+def check_lines(lines: DataFrame, table: str, fields: Column | None = None) -> DataFrame:
     """Lines of one target table with typed columns and a ``reason`` (NULL when valid).
 
+    ``fields`` is the array of a line's field texts, by default its text split on commas.
     Built as a chain of projections (split once, then raw fields, trimmed
     text, typed values, and finally the reason), so the split and each
     field's trimming run once per line; Catalyst keeps the stages apart
@@ -70,7 +77,9 @@ def check_lines(lines: DataFrame, table: str) -> DataFrame:
     base = ["target_table", "source_file", "source_line", "line", "received_at"]
     names = [f.name for f in schema.fields]
 
-    split = lines.select(*keep, F.split(F.regexp_replace(F.col("line"), "\r$", ""), ",", -1).alias("_parts"))
+    if fields is None:
+        fields = F.split(without_carriage_return("line"), ",", -1)
+    split = lines.select(*keep, fields.alias("_parts"))
     raw = split.select(*base, F.size("_parts").alias("_n"), *[
         F.coalesce(F.get(F.col("_parts"), F.lit(i)), F.lit("")).alias(f"_raw_{n}") for i, n in enumerate(names)])
     raw_cols = [f"_raw_{n}" for n in names]
@@ -187,6 +196,11 @@ def audit_arrivals(csv_lines: DataFrame) -> DataFrame:
         (F.col("received_at") > F.col("first_received_at")).alias("repeat_delivery"))
 
 
+def arrival_day() -> Column:
+    """The UTC day of ``received_at``, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros("received_at") / 86_400_000_000).cast("int"))
+
+
 def delivery_lag(csv_lines: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per delivered sales file: how many days after their order date its lines arrived.
 
@@ -199,11 +213,10 @@ def delivery_lag(csv_lines: DataFrame, accuracy: int = 10000) -> DataFrame:
     valid dated line (a header-only file, say) has no lag and is left out;
     the delivery audit lists every file.
     """
-    arrival_day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / 86_400_000_000).cast("int"))
     valid = (parse_table(csv_lines, "fact_sales")
              .where(F.col("reason").isNull() & F.col("order_date").isNotNull())
              .select("source_file", "received_at",
-                     F.datediff(arrival_day, F.col("order_date")).alias("lag_days")))
+                     F.datediff(arrival_day(), F.col("order_date")).alias("lag_days")))
     return valid.groupBy("source_file").agg(
         F.min("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("dated_lines"),
@@ -211,3 +224,23 @@ def delivery_lag(csv_lines: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.percentile_approx("lag_days", 0.5, accuracy).alias("median_lag_days"),
         F.max("lag_days").alias("max_lag_days"),
         F.avg(F.col("lag_days").cast("double")).alias("mean_lag_days"))
+
+
+def monthly_sales_development(csv_lines: DataFrame) -> DataFrame:
+    """How each order month's delivered revenue grows with every month in which files arrive.
+
+    For judging how complete a recent month is. Valid dated sales lines count in
+    the month of their file's first arrival. The window runs on one row per
+    pair of months.
+    """
+    arrived = (parse_table(csv_lines, "fact_sales")
+               .where(F.col("reason").isNull() & F.col("order_date").isNotNull())
+               .groupBy(month_start("order_date").alias("order_month"), month_start(arrival_day()).alias("arrival_month"))
+               .agg(F.count(F.lit(1)).alias("lines"),
+                    money(F.coalesce(F.sum("sales_amount"), F.lit(0))).alias("total_sales")))
+    month = Window.partitionBy("order_month")
+    so_far = month.orderBy("arrival_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (arrived.withColumn("cumulative_sales", money(F.sum("total_sales").over(so_far)))
+            .withColumn("final", F.sum("total_sales").over(month))
+            .withColumn("share_of_final", exact_ratio(F.col("cumulative_sales"), F.col("final"), 6, 2, 2))
+            .drop("final"))
