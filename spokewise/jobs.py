@@ -385,11 +385,27 @@ def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_sales_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    db = warehouse_db(data_dir) + "_merged"
-    warehouse.register_external(spark, db, "fact_sales", f"{data_dir.rstrip('/')}/fact_sales.parquet")
+    db = warehouse_db(data_dir) + "_appended"
+    warehouse.open_sales_table(spark, db, f"{data_dir.rstrip('/')}/fact_sales.parquet")
     return warehouse.append_sales_deliveries(spark, read_csv_lines(spark, data_dir), db)
 
 
+def update_warehouse(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Apply new deliveries to one warehouse and serve both reports from its tables.
+
+    The first run starts the warehouse from this folder's tables; from then on it
+    is changed by deliveries only.
+    """
+    db = warehouse_db(data_dir) + "_current"
+    t = read_star(spark, data_dir)
+    warehouse.open_sales_table(spark, db, f"{data_dir.rstrip('/')}/fact_sales.parquet")
+    warehouse.ensure_table(spark, db, "dim_customer_info", t.customers)
+    warehouse.ensure_table(spark, db, "dim_product_info", t.products)
+    warehouse.apply_deliveries(spark, read_csv_lines(spark, data_dir), db)
+    report_views.create_report_views(spark, db, as_of)
+    return report_views.revenue_overview(spark, db)
+
+
 def customer_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_star(spark, data_dir)
     return warehouse.write_customer_history(spark, t.customers, read_csv_lines(spark, data_dir),

@@ -104,21 +104,41 @@ def _as_of_sql(as_of: str | dt.date | None) -> str:
     return "current_date()" if as_of is None else f"DATE '{dt.date.fromisoformat(str(as_of))}'"
 
 
-def publish_reports(spark: SparkSession, db: str, as_of: str | dt.date | None = None,
-                    tables: dict[str, str] | None = None) -> DataFrame:
+VIEWS = {"customer_report": CUSTOMER_REPORT_SQL, "product_report": PRODUCT_REPORT_SQL}
+
+
+def create_report_views(spark: SparkSession, db: str, as_of: str | dt.date | None = None,
+                        tables: dict[str, str] | None = None) -> None:
     """Create or replace views ``db.customer_report`` and ``db.product_report``.
 
     The views read ``db.fact_sales``, ``db.dim_customer_info`` and
-    ``db.dim_product_info`` when queried, or what ``tables`` names in their
-    place. Returns each view's name and the rows it returns right after
-    publishing.
+    ``db.dim_product_info`` when queried, or what ``tables`` names in their place.
     """
     used = {name: f"`{db}`.`{name}`" for name in ("fact_sales", "dim_customer_info", "dim_product_info")} | (tables or {})
     names = {"sales": used["fact_sales"], "customers": used["dim_customer_info"],
              "products": used["dim_product_info"], "as_of": _as_of_sql(as_of)}
-    views = {"customer_report": CUSTOMER_REPORT_SQL, "product_report": PRODUCT_REPORT_SQL}
-    counts = []
-    for view, text in views.items():
+    for view, text in VIEWS.items():
         spark.sql(f"CREATE OR REPLACE VIEW `{db}`.`{view}` AS {text.format(**names)}")
-        counts.append((view, spark.table(f"`{db}`.`{view}`").count()))
+
+
+def publish_reports(spark: SparkSession, db: str, as_of: str | dt.date | None = None,
+                    tables: dict[str, str] | None = None) -> DataFrame:
+    """Create the report views and return each view's name and the rows it has right now."""
+    create_report_views(spark, db, as_of, tables)
+    counts = [(view, spark.table(f"`{db}`.`{view}`").count()) for view in VIEWS]
     return spark.createDataFrame(counts, "view_name string, row_count bigint")
+
+
+def revenue_overview(spark: SparkSession, db: str) -> DataFrame:
+    """Rows and revenue of the three tables of ``db`` and of the report views over them.
+
+    A quick look at whether delivered rows have reached the readers. The two
+    dimensions have no revenue.
+    """
+    parts = []
+    for name in ("dim_customer_info", "dim_product_info", "fact_sales", "customer_report", "product_report"):
+        revenue = {"fact_sales": "sales_amount"}.get(name, None if name.startswith("dim_") else "total_sales")
+        total = f"coalesce(sum({revenue}), 0)" if revenue else "NULL"
+        parts.append(f"SELECT '{name}' AS object_name, count(*) AS row_count, "
+                     f"CAST({total} AS DECIMAL(38,2)) AS total_sales FROM `{db}`.`{name}`")
+    return spark.sql(" UNION ALL ".join(parts))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -46,17 +45,6 @@ def build_session(master: str | None = None, app_name: str = "spokewise",
     return builder.getOrCreate()
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the runtime-changeable recommended settings on an existing session."""
-    for key, value in RECOMMENDED_CONF.items():
-        if key.startswith("spark.sql.streaming.stateStore"):
-            continue
-        try:
-            spark.conf.set(key, value)
-        except Exception:
-            pass
-
-
 def work_dir(spark: SparkSession) -> str:
     """Return the shared folder for tables, checkpoints and stream progress.
 
@@ -78,21 +66,3 @@ def work_dir(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
-
-
-def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the work folder for one run of one job."""
-    return f"{work_dir(spark)}/{name}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can read a local path."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
-__all__ = ["RECOMMENDED_CONF", "build_session", "apply_recommended_conf", "work_dir",
-           "fresh_dir", "local_path"]

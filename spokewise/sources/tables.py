@@ -19,10 +19,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def scan_table(spark: SparkSession, db: str, name: str) -> DataFrame:
-    """Read a catalog table by qualified name, ``db.name``."""
-    return spark.table(f"{db}.{name}")
-
 
 @dataclass(frozen=True)
 class Star:

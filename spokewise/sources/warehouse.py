@@ -8,11 +8,9 @@ write has succeeded, pointing the table at it with
 rows; a failed load leaves the old rows in place, and rerunning a job writes
 the same rows again.
 
-Existing data can be registered as an external table without copying it.
-Appends of delivered sales lines are partitioned by source file and written
-with dynamic partition overwrite: a rerun, or a resume after a stop,
-rewrites the same file partitions instead of adding lines twice, and the
-partitions themselves record which file lines were applied.
+The sales table that deliveries are added to grows in batches (see
+``spokewise.sources.batches``). Its first batch is the existing data, every
+later one holds the lines of the files that were new to a run.
 """
 
 from __future__ import annotations
@@ -27,14 +25,17 @@ from pyspark.sql.types import StructType
 from spokewise.operators.sequence import with_neighbour, with_position
 from spokewise.schemas import TABLES, TEXT_LIMITS
 from spokewise.session import work_dir
-from spokewise.sources import deliveries
+from spokewise.sources import batches, deliveries
 from spokewise.sources.deliveries import TARGET_TABLES
 
 DEFAULT_DB = "gold"
 QUARANTINE_TABLE = "csv_quarantine"
-SALES_LINES_TABLE = "sales_deliveries"
-CURRENT_SALES_VIEW = "sales_current"
+APPLIED_FILES = "applied_files"
 HISTORY_TABLE = "customer_history"
+DIMENSION_KEYS = {"dim_customer_info": "customer_key", "dim_product_info": "product_key"}
+
+# Version folders that this process has begun to write, per table: the only ones it may remove.
+_own_versions: dict[str, list[str]] = {}
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -42,7 +43,7 @@ def warehouse_root(spark: SparkSession) -> str:
     return f"{work_dir(spark)}/warehouse"
 
 
-def _table_location(spark: SparkSession, db: str, name: str) -> str:
+def table_location(spark: SparkSession, db: str, name: str) -> str:
     return f"{warehouse_root(spark)}/{db}/{name}"
 
 
@@ -70,7 +71,7 @@ def create_star_tables(spark: SparkSession, db: str = DEFAULT_DB) -> None:
     create_namespace(spark, db)
     for name in TARGET_TABLES:
         if not table_exists(spark, db, name):
-            location = f"{_table_location(spark, db, name)}/v-empty"
+            location = f"{table_location(spark, db, name)}/v-empty"
             spark.sql(f"CREATE TABLE `{db}`.`{name}` ({_ddl(TABLES[name], TEXT_LIMITS[name])}) "
                       f"USING parquet LOCATION '{location}'")
 
@@ -82,7 +83,8 @@ def replace_table(spark: SparkSession, db: str, name: str, rows: DataFrame) -> D
     at that folder only after the write has committed.
     """
     create_namespace(spark, db)
-    location = f"{_table_location(spark, db, name)}/v-{uuid.uuid4().hex}"
+    location = f"{table_location(spark, db, name)}/v-{uuid.uuid4().hex}"
+    _own_versions.setdefault(f"{db}.{name}", []).append(location)
     rows.write.mode("errorifexists").parquet(location)
     if table_exists(spark, db, name):
         spark.sql(f"ALTER TABLE `{db}`.`{name}` SET LOCATION '{location}'")
@@ -92,6 +94,35 @@ def replace_table(spark: SparkSession, db: str, name: str, rows: DataFrame) -> D
     return spark.table(f"`{db}`.`{name}`")
 
 
+def _current_location(spark: SparkSession, db: str, name: str) -> str:
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED `{db}`.`{name}`")
+    return described.where("col_name = 'Location'").first().data_type
+
+
+def remove_replaced_versions(spark: SparkSession, db: str = DEFAULT_DB) -> DataFrame:
+    """Remove the copies of the three warehouse tables that later loads replaced or that failed midway.
+
+    Only folders that this process wrote itself are removed, and never the
+    one a table uses. Run it when no reader still works on an older copy. Returns the
+    rows of each table and the rows in all its files left in storage; the two
+    differ if copies of earlier processes remain.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    counts = []
+    for name in TARGET_TABLES:
+        current = _current_location(spark, db, name).rstrip("/").rsplit("/", 1)[-1]
+        written = _own_versions.get(f"{db}.{name}", [])
+        for location in [v for v in written if v.rsplit("/", 1)[-1] != current]:
+            path = hadoop.Path(location)
+            path.getFileSystem(conf).delete(path, True)
+            written.remove(location)
+        stored = (spark.read.schema(TABLES[name]).option("recursiveFileLookup", "true")
+                  .parquet(table_location(spark, db, name)))
+        counts.append((name, spark.table(f"`{db}`.`{name}`").count(), stored.count()))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint, stored_rows bigint")
+
+
 def ensure_table(spark: SparkSession, db: str, name: str, initial: DataFrame) -> DataFrame:
     """The catalog table ``db.name``, seeded with ``initial`` the first time it is needed."""
     if not table_exists(spark, db, name):
@@ -179,52 +210,59 @@ def upsert(spark: SparkSession, csv_lines: DataFrame, table: str, key: str,
     return replace_table(spark, db, table, merged)
 
 
-def register_external(spark: SparkSession, db: str, name: str, path: str) -> DataFrame:
-    """Expose Parquet data already stored at ``path`` as catalog table ``db.name``, without copying.
+def open_sales_table(spark: SparkSession, db: str, path: str) -> None:
+    """Create ``db.fact_sales`` over the Parquet sales data at ``path``, unless it exists.
 
-    Dropping the table later leaves the data where it is.
+    The data becomes the table's batch 0. A folder is read where it is; a
+    single file is copied, since a table can only point at folders. Later
+    batches lie in the warehouse.
     """
     create_namespace(spark, db)
-    if not table_exists(spark, db, name):
-        spark.sql(f"CREATE TABLE `{db}`.`{name}` USING parquet LOCATION '{path}'")
+    location = table_location(spark, db, "fact_sales")
+    batches.create_batched_table(spark, db, "fact_sales", TABLES["fact_sales"], location)
+    if batches.has_batch(spark, db, "fact_sales", 0):
+        return
+    source = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(source).isDirectory():
+        batches.set_batch(spark, db, "fact_sales", 0, path)
     else:
-        spark.catalog.refreshTable(f"{db}.{name}")     # files may have landed since
-    return spark.table(f"`{db}`.`{name}`")
+        batches.write_batch(spark, db, "fact_sales", 0, spark.read.schema(TABLES["fact_sales"]).parquet(path), location)
 
 
-def append_sales_deliveries(spark: SparkSession, csv_lines: DataFrame, db: str = DEFAULT_DB,
-                            sales_table: str = "fact_sales") -> DataFrame:
-    """Append the valid delivered sales lines to the sales table exactly once.
+def apply_deliveries(spark: SparkSession, csv_lines: DataFrame, db: str = DEFAULT_DB) -> None:
+    """Bring the files that ``db`` has not seen yet into its tables, each file once.
 
-    The existing sales table ``db.sales_table`` is left untouched. Delivered
-    lines go to ``db.sales_deliveries``, partitioned by source file and
-    written with dynamic partition overwrite: a rerun, or a resume after a
-    stop, replaces a file's partition instead of adding its lines again, and
-    the partitions (with each line's source line number) record what was
-    applied. The view ``db.sales_current`` is the existing rows plus every
-    applied line; it is also returned. Rejected lines go to the quarantine.
+    Delivered customers and products replace the rows of their keys; valid
+    sales lines are appended to ``fact_sales``; rejected lines go to the
+    quarantine. The work follows the new files, and without any nothing is
+    written. Files are expected in order of arrival from run to run; a later arrival of an
+    applied file is ignored. A stopped run is repeated by the next one with the same result.
     """
-    columns = [f.name for f in TABLES["fact_sales"].fields]
-    location = _table_location(spark, db, SALES_LINES_TABLE)
     create_namespace(spark, db)
-    delivered = deliveries.valid_rows(csv_lines, "fact_sales")
-    # Range-partitioning on (file, line) keeps a small file's lines in one task
-    # and splits a very large file's lines over several, so no delivery is
-    # written by a single task however big it is.
-    (delivered.select("source_line", *columns, F.col("source_file").alias("load_batch"))
-     .repartitionByRange("load_batch", "source_line")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_batch").parquet(location))
-    if not table_exists(spark, db, SALES_LINES_TABLE):
-        spark.catalog.createTable(f"{db}.{SALES_LINES_TABLE}", path=location, source="parquet")
-    spark.sql(f"ALTER TABLE `{db}`.`{SALES_LINES_TABLE}` RECOVER PARTITIONS")
-    spark.catalog.refreshTable(f"{db}.{SALES_LINES_TABLE}")
-    write_quarantine(spark, csv_lines, db)
-    select = ", ".join(f"`{c}`" for c in columns)
-    spark.sql(f"CREATE OR REPLACE VIEW `{db}`.`{CURRENT_SALES_VIEW}` AS "
-              f"SELECT {select} FROM `{db}`.`{sales_table}` "
-              f"UNION ALL SELECT {select} FROM `{db}`.`{SALES_LINES_TABLE}`")
-    return spark.table(f"`{db}`.`{CURRENT_SALES_VIEW}`")
+    work_dir(spark)
+    ledger = StructType().add("file_name", "string").add("received_at", "timestamp")
+    rejected = deliveries.quarantine(csv_lines.limit(0)).schema
+    for name, schema in ((APPLIED_FILES, ledger), (QUARANTINE_TABLE, rejected)):
+        batches.create_batched_table(spark, db, name, schema, table_location(spark, db, name))
+    files = csv_lines.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
+    new = batches.not_recorded(spark, db, APPLIED_FILES, files, ["file_name"]).checkpoint()
+    targets = {r[0] for r in new.select(deliveries.target_table(F.col("file_name"))).distinct().collect()}
+    if not targets:
+        return
+    batch = batches.next_batch(spark, db, APPLIED_FILES)
+    lines = csv_lines.join(new, ["file_name", "received_at"], "left_semi")
+    for name, key in DIMENSION_KEYS.items():
+        if name in targets:
+            replace_table(spark, db, name, merge_latest(spark.table(f"`{db}`.`{name}`"), lines, name, key))
+    sales = deliveries.valid_rows(lines, "fact_sales").select(*TABLES["fact_sales"].fieldNames())
+    for name, rows in (("fact_sales", sales), (QUARANTINE_TABLE, deliveries.quarantine(lines)), (APPLIED_FILES, new)):
+        batches.write_batch(spark, db, name, batch, rows, table_location(spark, db, name))
+
+
+def append_sales_deliveries(spark: SparkSession, csv_lines: DataFrame, db: str = DEFAULT_DB) -> DataFrame:
+    """Append the valid lines of new sales files to ``db.fact_sales`` and return the whole table."""
+    apply_deliveries(spark, csv_lines.where(F.col("file_name").startswith(f"{deliveries.INCOMING}fact_sales/")), db)
+    return spark.table(f"`{db}`.`fact_sales`").select(*TABLES["fact_sales"].fieldNames())
 
 
 def _kept_versions(table_rows: DataFrame, csv_lines: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokewise.plans import report_views, reports
-from spokewise.sources import warehouse
+from spokewise.sources import batches, deliveries, warehouse
 from spokewise.sources.tables import read_csv_lines, read_star
 from tests.compare import compare_rows
 from tests.conftest import data_root
@@ -53,13 +53,87 @@ def test_upsert_and_append_are_idempotent(spark, db):
     once = warehouse.upsert(spark, lines, "dim_customer_info", "customer_key", star.customers, db).collect()
     twice = warehouse.upsert(spark, lines, "dim_customer_info", "customer_key", star.customers, db).collect()
     assert compare_rows(once, twice) is None
-    warehouse.register_external(spark, db, "fact_sales", f"{data_dir}/fact_sales.parquet")
+    warehouse.open_sales_table(spark, db, f"{data_dir}/fact_sales.parquet")
     a1 = warehouse.append_sales_deliveries(spark, lines, db).count()
     a2 = warehouse.append_sales_deliveries(spark, lines, db).count()
     valid = warehouse.deliveries.valid_rows(lines, "fact_sales").count()
     assert a1 == a2 == star.sales.count() + valid
 
 
+@pytest.fixture()
+def current(spark, db, tmp_path):
+    """A warehouse over the small tables, sales being a folder of files, with its views and delivered lines."""
+    data_dir = os.path.join(data_root(), "odd")
+    star = read_star(spark, data_dir)
+    star.sales.repartition(3).write.parquet(f"{tmp_path}/sales")
+    warehouse.open_sales_table(spark, db, f"{tmp_path}/sales")
+    warehouse.ensure_table(spark, db, "dim_customer_info", star.customers)
+    warehouse.ensure_table(spark, db, "dim_product_info", star.products)
+    report_views.create_report_views(spark, db, "2024-12-31")
+    return star, read_csv_lines(spark, data_dir)
+
+
+def _contents(spark, db):
+    return {name: spark.table(f"{db}.{name}").drop(batches.BATCH).collect()
+            for name in (*warehouse.TARGET_TABLES, "csv_quarantine", "customer_report", "product_report")}
+
+
+def _expected(star, lines):
+    customers = warehouse.merge_latest(star.customers, lines, "dim_customer_info", "customer_key")
+    products = warehouse.merge_latest(star.products, lines, "dim_product_info", "product_key")
+    delivered = deliveries.valid_rows(lines, "fact_sales").select(*star.sales.columns)
+    sales = star.sales.unionByName(delivered)
+    return {"fact_sales": sales.collect(), "dim_customer_info": customers.collect(),
+            "dim_product_info": products.collect(), "csv_quarantine": deliveries.quarantine(lines).collect(),
+            "customer_report": reports.customer_report(sales, customers, "2024-12-31").collect(),
+            "product_report": reports.product_report(sales, products, "2024-12-31").collect()}
+
+
+def test_deliveries_reach_tables_and_views_in_several_runs(spark, db, current):
+    star, lines = current
+    arrivals = sorted(r[0] for r in lines.select("received_at").distinct().collect())
+    middle = F.lit(arrivals[len(arrivals) // 2])
+    warehouse.apply_deliveries(spark, lines.where(F.col("received_at") < middle), db)
+    warehouse.apply_deliveries(spark, lines.where(F.col("received_at") >= middle), db)
+    found, expected = _contents(spark, db), _expected(star, lines)
+    for name, rows in expected.items():
+        assert compare_rows(rows, found[name]) is None, name
+    parts = spark.sql(f"SHOW PARTITIONS {db}.fact_sales").count()
+    warehouse.apply_deliveries(spark, lines, db)
+    assert parts == spark.sql(f"SHOW PARTITIONS {db}.fact_sales").count() == 3
+
+
+def test_stopped_run_is_repeated_without_loss_or_repeats(spark, db, current, monkeypatch):
+    star, lines = current
+    write = batches.write_batch
+
+    def stop_before_ledger(spark, db, name, *rest):
+        if name == warehouse.APPLIED_FILES:
+            raise KeyboardInterrupt
+        write(spark, db, name, *rest)
+    monkeypatch.setattr(batches, "write_batch", stop_before_ledger)
+    with pytest.raises(KeyboardInterrupt):
+        warehouse.apply_deliveries(spark, lines, db)
+    monkeypatch.undo()
+    warehouse.apply_deliveries(spark, lines, db)
+    found = _contents(spark, db)
+    for name, rows in _expected(star, lines).items():
+        assert compare_rows(rows, found[name]) is None, name
+
+
+def test_replaced_copies_are_removed(spark, db):
+    lines = read_csv_lines(spark, os.path.join(data_root(), "odd"))
+    for _ in range(2):
+        loaded = {r.table_name: r.rows_loaded for r in warehouse.rebuild_warehouse(spark, lines, db).collect()}
+    failing = spark.range(3).select((F.col("id") / F.lit(0)).cast("bigint").alias("k"))
+    with pytest.raises(Exception):
+        warehouse.replace_table(spark, db, "fact_sales", failing)
+    for _ in range(2):
+        found = warehouse.remove_replaced_versions(spark, db).collect()
+        assert {r.table_name: r.row_count for r in found} == loaded
+        assert all(r.row_count == r.stored_rows for r in found)
+
+
 def test_views_follow_the_tables(spark, db):
     data_dir = os.path.join(data_root(), "odd")
     star = read_star(spark, data_dir)
