@@ -20,6 +20,8 @@ from spokewise.operators.joins import attach, dated
 # Relative standard deviation of the distinct-count sketches. At 1% a 5%
 # error is five standard deviations away.
 DISTINCT_RSD = 0.01
+# Size of the growing sketches, as a power of two; 14 keeps their error below 1%.
+SPARSE_SKETCH_BITS = 14
 # Accuracy of the quantile summaries: rank error at most 1/accuracy of the group.
 QUANTILE_ACCURACY = 10000
 
@@ -40,10 +42,14 @@ def approx_monthly_customers(sales: DataFrame) -> DataFrame:
 
 
 def approx_product_reach(sales: DataFrame) -> DataFrame:
-    """Exact lines and approximate distinct buying customers per product key."""
+    """Exact lines and approximate distinct buying customers per product key.
+
+    There are many products and most have few customers, so the sketch is one that
+    starts small and grows with its group.
+    """
     return dated(sales).groupBy("product_key").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("customer_key", DISTINCT_RSD).alias("approx_customers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_key", SPARSE_SKETCH_BITS)).alias("approx_customers"))
 
 
 def approx_line_value_quantiles(sales: DataFrame, products: DataFrame) -> DataFrame:

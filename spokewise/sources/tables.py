@@ -19,7 +19,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-
 @dataclass(frozen=True)
 class Star:
     """The three warehouse tables of one data folder, read lazily."""

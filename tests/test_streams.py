@@ -7,6 +7,7 @@ checkpoint. The file delivered twice arrives in a later micro-batch than
 its first delivery.
 """
 
+import datetime as dt
 import os
 import tempfile
 
@@ -98,6 +99,26 @@ def test_customer_upserts_resume(spark, split_inputs):
     assert compare_rows(expected.collect(), got.collect()) is None
 
 
+def test_small_delivery_rewrites_only_its_part_of_the_customers(spark, sf0001, tmp_path):
+    initial = read_star(spark, sf0001).customers
+    lines = read_csv_lines(spark, sf0001)
+    folder, out = str(tmp_path / "lines"), str(tmp_path / "out")
+    lines.coalesce(1).write.parquet(folder)
+    before = delivery_streams.stream_customer_upserts(spark, folder, out, initial).collect()
+
+    def files():
+        return {f"{at}/{name}" for at, _, names in os.walk(f"{out}/customers") for name in names
+                if name.endswith(".parquet")}
+    old = files()
+    # Made-up delivery of one new customer.
+    new = [("incoming/dim_customer_info/late.csv", n, text, dt.datetime(2030, 1, 1)) for n, text in
+           ((1, "header"), (2, "987654321,1,C,Ann,Lee,France,Single,Female,1990-01-01,2030-01-01"))]
+    spark.createDataFrame(new, lines.schema).coalesce(1).write.mode("append").parquet(folder)
+    after = delivery_streams.stream_customer_upserts(spark, folder, out, initial).collect()
+    assert len(after) == len(before) + 1
+    assert len(old - files()) <= 1 and len(old) > 10
+
+
 def test_delivery_revenue_resumes(spark, split_inputs):
     data_dir = split_inputs[0]
     got = _two_phases(split_inputs, "lines",
