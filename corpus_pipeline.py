@@ -42,13 +42,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates.
+    """Keep exactly one row of every group of near duplicates: one with the smallest id.
 
-    Documents without an id belong to no group and stay.
+    Rows that repeat an id are told apart, and rows without an id are grouped
+    like any other; one of them is kept only if no row of its group has an id.
     """
-    groups = simhash.simhash_groups(docs, shingle_words=3, max_distance=3)
-    first = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").unionByName(docs.filter("doc_id is null")).select(*docs.columns)
+    work_dir(spark)
+    # Saved, so that a row has the same number wherever it is read.
+    rows = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    groups = simhash.simhash_groups(rows, shingle_words=3, max_distance=3, id_col="_row").select(
+        F.col("doc_id").alias("_row"), "component_id")
+    first = (rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")).select("first._row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
