@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 4096          # members that one task compares with queries at a time
+BLOCK_ROWS = 4096          # about as many members meet as many queries in one place
 
 
 def comparable(vector: Column, dims: int) -> Column:
@@ -62,17 +62,27 @@ def k_means(points: np.ndarray, k: int, seed: int = 7, rounds: int = 12) -> np.n
 def meet(members: DataFrame, queries: DataFrame, cell: list[str]) -> DataFrame:
     """Rows of both tables, those with equal ``cell`` columns gathered under one ``place``.
 
-    Both need the same columns. Every member is in one place and every query
-    comes to all places of its cell, ahead of the members (``is_query``).
-    Cells with more than ``BLOCK_ROWS`` members have several places, so that
-    no task has to hold a large cell.
+    Both need the same columns. Members and queries of a cell are cut into
+    blocks of about ``BLOCK_ROWS`` rows, and every block of queries has a place
+    with every block of members, queries first (``is_query``). Each query thus
+    meets each member of its cell once, and no task has to hold a large cell.
+    Cells without members or without queries have no place.
     """
-    sizes = (members.groupBy(*cell).agg(F.ceil(F.count(F.lit(1)) / F.lit(BLOCK_ROWS)).cast("int").alias("blocks"))
-             .checkpoint())
-    own = members.join(sizes, cell).withColumn("block", F.pmod(F.xxhash64(*members.columns), F.col("blocks")).cast("int"))
-    asked = queries.join(sizes, cell).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    both = (asked.withColumn("is_query", F.lit(True)).unionByName(own.withColumn("is_query", F.lit(False)))
-            .withColumn("place", F.xxhash64(*cell, "block")).drop("blocks", "block"))
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*cell).agg(F.ceil(F.count(F.lit(1)) / F.lit(BLOCK_ROWS)).cast("int").alias(name))
+
+    sizes = blocks(members, "member_blocks").join(blocks(queries, "query_blocks"), cell).checkpoint()
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (rows.join(sizes, cell)
+                .withColumn(own, F.when(F.col(f"{own}s") > 1, F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}s")))
+                            .otherwise(0).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))))
+
+    both = (dealt(queries, "query_block", "member_block").withColumn("is_query", F.lit(True))
+            .unionByName(dealt(members, "member_block", "query_block").withColumn("is_query", F.lit(False)))
+            .withColumn("place", F.xxhash64(*cell, "query_block", "member_block"))
+            .drop("query_blocks", "member_blocks", "query_block", "member_block"))
     return both.repartition("place").sortWithinPartitions("place", F.desc("is_query"))
 
 

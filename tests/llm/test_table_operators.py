@@ -5,6 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from spokewise.llm import vectors as meetings
 from spokewise.llm.components import connected_components
 from spokewise.llm.embedding_dedup import near_duplicate_vectors
 from spokewise.llm.hilbert_shards import hilbert_index, hilbert_shards
@@ -115,3 +116,14 @@ def test_urls_follow_the_longest_rule_and_then_their_template(spark):
     assert (found[1]["host"], found[1]["path"], found[1]["rule"]) == ("www.example.com", "/en/1", "www.example.com/en/")
     assert (found[4]["host"], found[5]["path"], found[6]["rule"], found[7]["host"]) == ("", "", None, "shop.net")
     assert judge_urls(table.filter("false"), rules).count() == 0
+
+
+def test_large_cells_meet_block_by_block(spark, monkeypatch):
+    monkeypatch.setattr(meetings, "BLOCK_ROWS", 16)
+    rows = spark.range(300).select("id", F.lit(1).alias("cell"))
+    places = {}
+    for r in meetings.meet(rows, rows.filter("id < 200"), ["cell"]).collect():
+        places.setdefault(r["place"], ([], []))[r["is_query"]].append(r["id"])
+    assert max(len(side) for place in places.values() for side in place) <= 3 * 16
+    pairs = [(q, m) for members, queries in places.values() for q in queries for m in members]
+    assert len(pairs) == len(set(pairs)) == 200 * 300
