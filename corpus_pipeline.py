@@ -33,9 +33,13 @@ def _with_text(docs: DataFrame, columns: list[str], text: Column) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those that no language is likely to have written.
 
-    The statistics are learned from the documents' own labels. Null and empty texts go.
+    The statistics are learned from the documents' own labels. Without any
+    label no language can be told, and every document with a letter stays.
+    Null and empty texts go.
     """
     trees = language_id.train(docs, F.lit(True))
+    if trees is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify(docs.withColumn("_lang", F.col("lang")), trees)
     return found.filter((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(
         *docs.columns)

@@ -19,3 +19,9 @@ def test_one_row_of_every_group_of_near_duplicates_stays(spark):
     assert kept.columns == ["doc_id", "text", "lang"]
     assert sorted((r["text"], r["doc_id"]) for r in kept.collect()) == sorted(
         [(words(1), 4), (words(2), None), (words(3), 4), (words(4), 5)])
+
+
+def test_documents_stay_if_no_language_is_known(spark):
+    rows = [(1, words(1), None), (2, "1234 !?", None), (3, None, None), (4, "", None), (5, "é", None)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, DOCS), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 5]
