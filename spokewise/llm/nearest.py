@@ -105,9 +105,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 1
     null or non-finite components take no part. The tree is fitted on about
     ``sample_rows`` vectors; all rows are indexed. A query goes on past its
     calibrated number of leaves until it has met ``neighbours`` other vectors,
-    so it gets all there are if they are fewer. Rows that repeat an id count
-    as separate vectors, except that a query never meets its own id. Other
-    columns are ignored; no comparable vectors give no rows.
+    so it gets all there are if they are fewer. Repeated rows count once. Rows
+    that repeat an id with another vector are one query and one neighbour, as
+    far away as the nearest of their vectors; a query never meets its own id.
+    Other columns are ignored; no comparable vectors give no rows.
     """
     spark = vectors.sparkSession
     work_dir(spark)
@@ -127,9 +128,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 1
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("vector"), pa.array(leaves)],
                                              ["id", "vector", "leaf"])
 
+    distinct = usable.groupBy("id", "vector").agg(F.max("asks").alias("asks")).checkpoint()
     # Only the smallest ids among equal vectors can be results; one more, as a query may be among them.
     same = Window.partitionBy("vector").orderBy("id")
-    kinds = usable.select("id", "vector").withColumn("n", F.row_number().over(same)).filter(F.col("n") <= neighbours + 1)
+    kinds = distinct.select("id", "vector").withColumn("n", F.row_number().over(same)).filter(F.col("n") <= neighbours + 1)
     element = vectors.schema[vector_col].dataType.simpleString()
     members = kinds.select("id", "vector").mapInArrow(file, f"id long, vector {element}, leaf long").checkpoint()
     # One row per leaf of the bounded tree.
@@ -151,7 +153,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 1
             yield pa.RecordBatch.from_arrays([batch.column("id").take(rows), batch.column("vector").take(rows),
                                               pa.array(leaves, type=pa.int64())], ["id", "vector", "leaf"])
 
-    queries = usable.filter("asks").select("id", "vector").mapInArrow(traverse, f"id long, vector {element}, leaf long")
+    queries = (distinct.filter("asks").select("id", "vector")
+               .mapInArrow(traverse, f"id long, vector {element}, leaf long").checkpoint())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for place in by_place(batches):
@@ -162,14 +165,16 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 1
             for query, point in zip(ids[:asks].tolist(), points[:asks]):
                 away = np.sqrt(((members_of - point) ** 2).sum(1))
                 away[own == query] = np.inf
-                best = np.lexsort((own, away))[:neighbours]
+                order = np.lexsort((own, away))
+                best = order[np.sort(np.unique(own[order], return_index=True)[1])[:neighbours]]
                 found += [(query, int(own[b]), float(away[b])) for b in best if np.isfinite(away[b])]
             columns = list(zip(*found)) or [(), (), ()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, type=t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))],
                 ["query_id", "vec_id", "score"])
 
-    found = meet(members, queries, ["leaf"]).mapInArrow(search, "query_id long, vec_id long, score double")
+    found = (meet(members, queries, ["leaf"]).mapInArrow(search, "query_id long, vec_id long, score double")
+             .groupBy("query_id", "vec_id").agg(F.min("score").alias("score")))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= neighbours)
             .select("query_id", "rank", "vec_id", "score"))

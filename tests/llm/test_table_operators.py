@@ -49,7 +49,8 @@ def test_nearest_neighbours_find_what_brute_force_finds(spark):
     table, rows = vectors(spark)
     rows = rows + [(3000, rows[0][1], None, "x")]
     ids, points = np.array([r[0] for r in rows]), np.array([r[1] for r in rows], dtype=float)
-    found = nearest_neighbours(table, F.col("vec_id") % 100 == 0, neighbours=10).collect()
+    repeated = table.unionByName(table.filter("vec_id in (100, 160, 200)"))
+    found = nearest_neighbours(repeated, F.col("vec_id") % 100 == 0, neighbours=10).collect()
     hits = 0
     for query in {r["query_id"] for r in found}:
         away = np.sqrt(((points - points[ids == query]) ** 2).sum(1))
