@@ -8,7 +8,9 @@ equal as a whole need no further look. Only stretches with a shared anchor but
 different surroundings, the edges of copied passages, go on. Tasks collect
 them in blocks of bounded size, build each block's Burrows-Wheeler transform
 and derive common prefixes from it in increasing order: breadth-first
-backward extension, stopped at the wanted length.
+backward extension, stopped at the wanted length. An anchor with very many
+different surroundings would not fit in a block; its windows are hashed and
+dealt out one by one instead.
 """
 
 from __future__ import annotations
@@ -22,13 +24,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from spokewise.llm.anchors import find_stretches
+from spokewise.llm.anchors import RollingHash, find_stretches
 from spokewise.llm.texts import bounded_slices, with_body
 from spokewise.session import work_dir
 
 BLOCK_SYMBOLS = 1 << 20     # text that one transform covers, unless a single group is longer
 FIRST_ANCHOR = 0.32         # length of the anchors of all stretches, as a share of the wanted length
 EDGE_ANCHOR = 0.68          # and of those at the edges of copied passages
+FREQUENT = 4096             # different stretches with one anchor, above which windows are dealt out singly
+WINDOWS_AT_ONCE = 1 << 18   # such windows that a task compares before it deals them out
+EDGE_TYPES = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
 
 
 def repeated_prefixes(text: np.ndarray, length: int) -> np.ndarray:
@@ -110,23 +115,40 @@ def _stretch_rows(docs: DataFrame, min_bytes: int, anchor: int) -> DataFrame:
                      pa.array(found.anchor.view(np.int64)), pa.array(found.content.view(np.int64))], names)
 
     return docs.filter(F.octet_length("body") >= min_bytes).select("doc", "same", "body").mapInArrow(
-        find, "doc long, same int, start int, count int, anchor long, content long")
+        find, "doc long, same long, start int, count int, anchor long, content long")
 
 
 def _edges(rows: DataFrame, text_col: str, wanted: DataFrame, min_bytes: int, anchor: int) -> DataFrame:
     """Texts around the anchors of the ``wanted`` stretches, which get longer anchors than before.
 
     ``before`` and ``after`` are the bytes on either side of a new anchor, as
-    far as windows with that anchor reach.
+    far as windows with that anchor reach. ``anchor`` stands for the old and
+    the new one together, so that it has no more rows than the old one had
+    stretches. Stretches that are ``frequent`` give rows of another kind, see
+    ``_single_windows``.
     """
     names = ["doc", "same", "start", "count", "anchor", "content", "before", "after"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[tuple[int, int]] = set()      # repeated rows have the same edges
+        windows: list[np.ndarray] = []
         for batch in batches:
             for part in bounded_slices(with_body(batch, text_col), "body", 1 << 20):
                 rows: list[tuple] = []
                 for doc, same, body, stretches in zip(*[part.column(c).to_pylist() for c in
                                                         ("doc", "same", "body", "stretches")]):
+                    if (doc, same) in seen:
+                        continue
+                    seen.add((doc, same))
+                    for s in stretches:
+                        if s["frequent"]:
+                            windows.append(_hashed_windows(doc, same, body, s["start"], s["count"], min_bytes))
+                    if sum(map(len, windows)) >= WINDOWS_AT_ONCE:
+                        yield _single_windows(np.concatenate(windows), names)
+                        windows = []
+                    stretches = [s for s in stretches if not s["frequent"]]
+                    if not stretches:
+                        continue
                     begin = np.array([s["start"] for s in stretches])
                     sizes = np.array([s["count"] for s in stretches]) + min_bytes - 1
                     data = b"".join([body[b:b + n] for b, n in zip(begin.tolist(), sizes.tolist())])
@@ -134,22 +156,59 @@ def _edges(rows: DataFrame, text_col: str, wanted: DataFrame, min_bytes: int, an
                     found = find_stretches(np.frombuffer(data, dtype=np.uint8), ends, min_bytes, anchor)
                     at = np.searchsorted(ends, found.start, side="right")
                     shift = begin[at] - (ends - sizes)[at]
+                    both = found.anchor * np.uint64(3) + np.array([s["anchor"] for s in stretches]).view(np.uint64)[at]
                     for start, count, place, a, c, by in zip(*[x.tolist() for x in (
-                            found.start, found.count, found.place, found.anchor.view(np.int64),
+                            found.start, found.count, found.place, both.view(np.int64),
                             found.content.view(np.int64), shift)]):
                         rows.append((doc, same, start + by, count, a, c, data[start:place],
                                      data[place + anchor:start + count + min_bytes - 1]))
-                types = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64(),
-                         pa.binary(), pa.binary()]
                 columns = list(zip(*rows)) or [()] * len(names)
-                yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(columns, types)], names)
+                yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(columns, EDGE_TYPES)], names)
+        if windows:
+            yield _single_windows(np.concatenate(windows), names)
 
-    per_text = wanted.groupBy("doc", "same").agg(F.collect_list(F.struct("start", "count")).alias("stretches"))
+    per_text = wanted.groupBy("doc", "same").agg(
+        F.collect_list(F.struct("start", "count", "anchor", "frequent")).alias("stretches"))
     return (rows.join(per_text, ["doc", "same"])
-            .mapInArrow(cut, "doc long, same int, start int, count int, anchor long, content long, "
+            .mapInArrow(cut, "doc long, same long, start int, count int, anchor long, content long, "
                              "before binary, after binary"))
 
 
+def _hashed_windows(doc: int, same: int, body: bytes, start: int, count: int, min_bytes: int) -> np.ndarray:
+    """(doc, same, start, hash, other hash) of each of ``count`` windows of a text."""
+    data = np.frombuffer(body, dtype=np.uint8)[start:start + count + min_bytes - 1]
+    found = np.empty((count, 5), dtype=np.int64)
+    found[:, 0], found[:, 1], found[:, 2] = doc, same, np.arange(start, start + count)
+    for which in (0, 1):
+        found[:, 3 + which] = RollingHash(data, which).all_of_length(min_bytes).view(np.int64)
+    return found
+
+
+def _single_windows(windows: np.ndarray, names: list[str]) -> pa.RecordBatch:
+    """Rows for ``_shared_windows`` that meet by a window's hashes instead of an anchor.
+
+    Of equal windows only one goes on to meet those of other tasks, so a
+    frequent one has few rows. All of them are already known to be repeated:
+    they follow as runs without ``after``, gathered by text.
+    """
+    order = np.lexsort((windows[:, 4], windows[:, 3]))
+    ordered = windows[order, 3:]
+    first = np.flatnonzero(np.concatenate([[True], (ordered[1:] != ordered[:-1]).any(axis=1)]))
+    again = np.zeros(len(windows), dtype=bool)
+    again[order] = np.repeat(np.diff(np.append(first, len(windows))) > 1, np.diff(np.append(first, len(windows))))
+    one, known = windows[order[first]], windows[again]
+    goes_on = (known[1:, :2] == known[:-1, :2]).all(axis=1) & (known[1:, 2] == known[:-1, 2] + 1)
+    begin = np.flatnonzero(np.concatenate([[True], ~goes_on])) if len(known) else np.empty(0, dtype=np.int64)
+    runs = known[begin]
+    columns = [*np.concatenate([one[:, :3], runs[:, :3]]).T,
+               np.concatenate([np.ones(len(one), dtype=np.int64), np.diff(np.append(begin, len(known)))]),
+               np.concatenate([one[:, 3], runs[:, 1]]), np.concatenate([one[:, 4], runs[:, 2]])]
+    after = pa.array([b""] * len(one) + [None] * len(runs), type=pa.binary())
+    return pa.RecordBatch.from_arrays(
+        [*[pa.array(c, type=pa.int64()).cast(t) for c, t in zip(columns, EDGE_TYPES)],
+         pa.nulls(len(after), pa.binary()), after], names)
+
+
 def _shared_windows(edges: DataFrame, length: int) -> DataFrame:
     """(doc, same, start, count): runs of windows in ``edges`` that occur more than once among them.
 
@@ -183,10 +242,10 @@ def _shared_windows(edges: DataFrame, length: int) -> DataFrame:
         # Rows are sorted by anchor and content: equal ones are shared as a whole.
         new = np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (content[1:] != content[:-1])])
         kind = np.cumsum(new) - 1
-        twice = np.bincount(kind) > 1
         first = np.flatnonzero(new)
+        twice = (np.bincount(kind) > 1) | np.asarray(rows["after"].is_null())[first]
         variants = np.bincount(group[first], minlength=len(starts))
-        chosen = first[variants[group[first]] > 1]
+        chosen = first[(variants[group[first]] > 1) & np.asarray(rows["before"].is_valid())[first]]
         hits = [(row, 0, int(count[row])) for row in np.flatnonzero(twice[kind]).tolist()]
         if len(chosen):
             before, after = rows["before"].take(pa.array(chosen)), rows["after"].take(pa.array(chosen))
@@ -209,7 +268,7 @@ def _shared_windows(edges: DataFrame, length: int) -> DataFrame:
                  pa.array((start[row] + skip).astype(np.int32)), pa.array(n.astype(np.int32))], names)
 
     return (edges.repartition("anchor").sortWithinPartitions("anchor", "content")
-            .mapInArrow(search, "doc long, same int, start int, count int"))
+            .mapInArrow(search, "doc long, same long, start int, count int"))
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 200, id_col: str = "doc_id",
@@ -227,7 +286,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, id_col: str = "doc_id"
     work_dir(docs.sparkSession)
     added = ["kept", "n_bytes", "n_removed", "n_spans"]
     columns = [c for c in docs.columns if c not in added]
-    keys = [F.coalesce(F.col(id_col).cast("long"), F.lit(0)).alias("doc"), F.hash(text_col).alias("same")]
+    keys = [F.coalesce(F.col(id_col).cast("long"), F.lit(0)).alias("doc"), F.hash(text_col).cast("long").alias("same")]
     texts = docs.select(*keys, F.col(text_col).cast("binary").alias("body"))
     # Both joins below take exactly these rows, so Spark shuffles the texts once for the two.
     rows = docs.select(*keys, F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"))
@@ -243,7 +302,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, id_col: str = "doc_id"
              .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "same", "start", "count")).alias("one"))
              .checkpoint())
     longer = int(min_bytes * EDGE_ANCHOR)
-    edges = _edges(rows, text_col, kinds.select("one.*"), min_bytes, longer)
+    # At most one row for every FREQUENT stretches.
+    frequent = kinds.groupBy("anchor").count().filter(F.col("count") > FREQUENT).select("anchor", F.lit(True).alias("frequent"))
+    wanted = (kinds.join(F.broadcast(frequent), "anchor", "left")
+              .select("one.*", "anchor", F.coalesce("frequent", F.lit(False)).alias("frequent")))
+    edges = _edges(rows, text_col, wanted, min_bytes, longer)
     spans = (shared.filter("not mixed").select("doc", "same", "start", "count")
              .unionAll(mixed.join(kinds.filter("n > 1").select("anchor", "content"), ["anchor", "content"])
                        .select("doc", "same", "start", "count"))

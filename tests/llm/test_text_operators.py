@@ -91,8 +91,7 @@ def test_repeated_prefixes_equal_brute_force():
         assert repeated_prefixes(np.array(text), length).tolist() == wanted[:len(text)]
 
 
-def test_removed_repeats_equal_brute_force(spark):
-    docs, size = odd_docs(spark), 50
+def check_removed_repeats(docs, size):
     bodies = [(r["doc_id"], (r["text"] or "").encode()) for r in docs.collect()]
     seen = {}
     for _, body in bodies:
@@ -104,10 +103,25 @@ def test_removed_repeats_equal_brute_force(spark):
         wanted.append((str(doc), bytes(b for i, b in enumerate(body) if i not in gone), len(gone),
                        sum(i - 1 not in gone for i in gone)))
     found = repeated_text.remove_repeats(docs, min_bytes=size)
-    assert found.columns[:4] == docs.columns
+    assert found.columns[:-4] == docs.columns
     assert sorted((str(r["doc_id"]), bytes(r["kept"]), r["n_removed"], r["n_spans"]) for r in found.collect()) == sorted(wanted)
 
 
+def test_removed_repeats_equal_brute_force(spark):
+    check_removed_repeats(odd_docs(spark), 50)
+
+
+def test_passages_in_many_surroundings_are_dealt_out(spark, monkeypatch):
+    edges, search = [], repeated_text._shared_windows
+    monkeypatch.setattr(repeated_text, "FREQUENT", 8)
+    monkeypatch.setattr(repeated_text, "_shared_windows", lambda rows, length: edges.append(rows) or search(rows, length))
+    passage = words(1, 40)
+    rows = [(n, words(100 + n, 12) + words(200 + n % 9, 3) + passage + words(300 + n % 7, 2) + words(400 + n, 12))
+            for n in range(120)]
+    check_removed_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 50)
+    assert edges[0].groupBy("anchor").count().agg(F.max("count")).first()[0] <= 3 * 8
+
+
 def test_personal_data_in_made_up_texts(spark):
     # All names, numbers and credentials here are invented.
     text = "é mail a.b+c@mail.example.com, 10.0.0.1 300.1.1.1, 4012 8888 8888 1881 +1 (555) 555-0100 password=ab12cd34"
