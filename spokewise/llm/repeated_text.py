@@ -286,7 +286,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, id_col: str = "doc_id"
     work_dir(docs.sparkSession)
     added = ["kept", "n_bytes", "n_removed", "n_spans"]
     columns = [c for c in docs.columns if c not in added]
-    keys = [F.coalesce(F.col(id_col).cast("long"), F.lit(0)).alias("doc"), F.hash(text_col).cast("long").alias("same")]
+    # Two 64-bit hashes with different seeds. Rows with both in common have the same text, so they share its spans.
+    keys = [F.xxhash64(id_col, text_col).alias("doc"), F.xxhash64(F.lit(1), text_col, id_col).alias("same")]
     texts = docs.select(*keys, F.col(text_col).cast("binary").alias("body"))
     # Both joins below take exactly these rows, so Spark shuffles the texts once for the two.
     rows = docs.select(*keys, F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"))
@@ -311,7 +312,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, id_col: str = "doc_id"
              .unionAll(mixed.join(kinds.filter("n > 1").select("anchor", "content"), ["anchor", "content"])
                        .select("doc", "same", "start", "count"))
              .unionAll(_shared_windows(edges, min_bytes - longer + 1)))
-    per_text = spans.groupBy("doc", "same").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
+    # Repeated rows find the same spans; a set holds them once.
+    per_text = spans.groupBy("doc", "same").agg(F.collect_set(F.struct("start", "count")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

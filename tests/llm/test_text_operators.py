@@ -111,6 +111,14 @@ def test_removed_repeats_equal_brute_force(spark):
     check_removed_repeats(odd_docs(spark), 50)
 
 
+def test_texts_without_ids_are_cut_by_their_own_repeats_only(spark):
+    # The 32-bit hashes of the first two texts are equal.
+    one, other = (hashlib.sha512(n).hexdigest() for n in (b"2259", b"189072"))
+    docs = spark.createDataFrame([(None, one), (None, other), (3, one[20:90])], "doc_id long, text string")
+    assert docs.select(F.hash("text")).distinct().count() == 2
+    check_removed_repeats(docs, 50)
+
+
 def test_passages_in_many_surroundings_are_dealt_out(spark, monkeypatch):
     edges, search = [], repeated_text._shared_windows
     monkeypatch.setattr(repeated_text, "FREQUENT", 8)
