@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm import (embedding_dedup, hilbert_shards, language_id, nearest, packing, personal_data, piece_lattice,
-                           repeated_text, simhash, url_filter)
+from spokewise.llm import (embedding_dedup, hard_negatives, hilbert_shards, language_id, nearest, packing, personal_data,
+                           piece_lattice, repeated_text, secrets, simhash, url_filter, whitening)
 
 # Hosts and path starts whose pages are allowed or blocked whatever else is known about them.
 URL_RULES = [
@@ -29,6 +29,19 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def _span_digest(spans: str, base_kinds: list[str]) -> list[Column]:
+    """Counts per base kind, the hash of their positions, and the positions of all kinds."""
+    def listed(found: Column) -> Column:
+        return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kinds(kinds: list[str]) -> Column:
+        return F.filter(spans, lambda s: s["kind"].isin(kinds))
+
+    return [*[F.size(of_kinds([kind])).cast("long").alias(f"n_{kind}") for kind in base_kinds],
+            F.sha2(listed(of_kinds(base_kinds)).cast("binary"), 256).alias("base_sha256"),
+            listed(F.col(spans)).alias("spans")]
+
+
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: three-word shingles, three differing bits."""
     return simhash.simhash_groups(read_corpus(spark, data_dir, "documents"), shingle_words=3, max_distance=3)
@@ -71,17 +84,22 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     numbers; ``spans`` also lists user addresses and account identifiers.
     """
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
-    base = F.filter("spans", lambda s: s["kind"].isin(personal_data.BASE_KINDS))
+    return personal_data.find_personal_data(docs).select("doc_id", *_span_digest("spans", personal_data.BASE_KINDS))
 
-    def listed(spans):
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    def count(kind):
-        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+def document_secrets(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Counts and positions of credentials in every document.
 
-    return personal_data.find_personal_data(docs).select(
-        "doc_id", *[count(kind) for kind in personal_data.BASE_KINDS],
-        F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    The counts and ``base_sha256`` cover assigned values, access keys and long
+    hexadecimal strings; ``spans`` also lists random strings. ``tokenizer_dir``
+    holds ``byte_bpe_multi_50k.tiktoken``; it defaults to the folder named by
+    the environment variable TOKENIZER_DIR.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_multi_50k.tiktoken"), "rb") as f:
+        ranks = f.read()
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    return secrets.find_secrets(docs, ranks).select("doc_id", *_span_digest("secrets", secrets.BASE_KINDS))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +135,22 @@ def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     encoded = piece_lattice.encode_documents(read_corpus(spark, data_dir, "documents"), model)
     return piece_lattice.decode_documents(encoded, model).select(
         "doc_id", F.size("ids").alias("n_pieces"), "ids", F.crc32(F.col("text").cast("binary")).alias("decoded_crc32"))
+
+
+def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three hard negatives for each of the five best positives of every fiftieth embedding.
+
+    A seventh of the rows is moved to the next label first, so that close rows with other labels exist.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(read_corpus(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, label)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings along their 32 strongest uncorrelated components, one row per component."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    fit = whitening.fit_whitening(vectors, components=32)
+    explained = F.array(*map(F.lit, fit.explained.tolist())).cast("array<double>")
+    return whitening.whiten(vectors, fit).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, "at").alias("explained"), F.lit(fit.identity_error).alias("identity_error"))

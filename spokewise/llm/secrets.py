@@ -40,7 +40,8 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _STRING = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_RANDOM},}}")
 _UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 _HEX_ONLY = re.compile(r"[0-9a-f]+|[0-9A-F]+")
-_WORDS = re.compile(r"[0-9]*(?:[+/_=-]*(?:[A-Z]?[a-z]+|[A-Z]+))*[+/_=-]*[0-9]*")
+_JOINTS = re.compile(r"[+/_=-]+")
+_PLAIN_PART = re.compile(r"[A-Za-z]?[a-z]*|[A-Z]*|[0-9]*")
 
 
 @lru_cache(maxsize=1)
@@ -59,7 +60,8 @@ def characters_per_token(text: str, encoding: tiktoken.Encoding) -> float:
 def is_known_identifier(text: str) -> bool:
     """Whether a string is a digest, a UUID, or made of whole words and numbers."""
     return (len(text) in DIGEST_LENGTHS and _HEX_ONLY.fullmatch(text) is not None
-            or _UUID.fullmatch(text) is not None or _WORDS.fullmatch(text) is not None)
+            or _UUID.fullmatch(text) is not None
+            or all(_PLAIN_PART.fullmatch(part) for part in _JOINTS.split(text)))
 
 
 def find_secrets_in(text: str, encoding: tiktoken.Encoding, max_ratio: float) -> list[tuple[int, int, int]]:
@@ -80,9 +82,9 @@ def find_secrets(docs: DataFrame, ranks: bytes, max_ratio: float = 2.0, text_col
     vocabulary file; a string of at least ``MIN_RANDOM`` characters is random
     if a token covers no more than ``max_ratio`` of them on average. Spans
     are ordered by start, then kind; starts and ends count code points, ends
-    are exclusive. Spans of one kind do not overlap; different kinds may. A null or empty text
-    has none; repeated rows stay repeated; a column named ``secrets`` is
-    replaced; an empty table gives no rows.
+    are exclusive. Spans of one kind do not overlap; different kinds may. A
+    null or empty text has none; repeated rows stay repeated; a column named
+    ``secrets`` is replaced; an empty table gives no rows.
     """
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "secrets"]).alias("row"),
                       F.col(text_col).cast("string").alias("text"))
