@@ -15,9 +15,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.plans import analyses, approx, categories, forecasts, orders, profiles, quality, reports, trends
+from spokewise.plans import analyses, approx, categories, forecasts, margins, orders, profiles, quality, reports, trends
 from spokewise.plans import report_views, widened
-from spokewise.sources import deliveries, repairs, warehouse
+from spokewise.sources import arranged, deliveries, repairs, warehouse
 from spokewise.sources.tables import read_csv_lines, read_star
 from spokewise.streaming import deliveries as delivery_streams
 from spokewise.streaming import sales as sales_streams
@@ -550,3 +550,16 @@ def restated_country_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.repair_quarantine(spark, read_csv_lines(spark, data_dir), warehouse_db(data_dir) + "_repaired")
+
+
+def margin_at_order_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_star(spark, data_dir)
+    delivered = deliveries.parse_table(read_csv_lines(spark, data_dir), "dim_product_info").where("reason IS NULL")
+    return margins.margin_at_order_cost(t.sales, t.products, delivered)
+
+
+def arrange_sales_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store this folder's sales by month and customer, and describe the files."""
+    db = warehouse_db(data_dir) + "_arranged"
+    arranged.store_sales(spark, read_star(spark, data_dir).sales, db)
+    return arranged.describe_storage(spark, db)

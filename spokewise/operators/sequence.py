@@ -8,6 +8,8 @@ is numbered with its position in that order, and the row before or after is
 found by an equi-join on position: a unique key, so the join is evenly
 spread whatever the data's skew. Running sums work the same way: each sort
 partition sums its own rows and adds the totals of the partitions before it.
+So does carrying a value forward: each sort partition starts with the last
+value of the partitions before it.
 """
 
 from __future__ import annotations
@@ -81,3 +83,26 @@ def with_running_sum(df: DataFrame, order: Sequence[str | Column], value: str,
     return (local.join(F.broadcast(offsets), "_part")
             .withColumn(running_col, running)
             .drop("_part", "_local", "_offset", "_earlier_values"))
+
+
+def with_latest(df: DataFrame, order: Sequence[str], key: str, value: str, latest_col: str) -> DataFrame:
+    """Add ``latest_col``: the last non-NULL ``value`` of the same ``key`` up to and including this row.
+
+    ``order`` must start with ``key`` and be a total order, or ties leave the
+    result to the plan; NULLs come first. Put rows that hold values (prices from
+    a date on, say) and rows that need them (sales) into one table for an as-of
+    join that sorts once and never gathers a key in one task. Rows with a NULL
+    key get NULL.
+    """
+    work_dir(df.sparkSession)
+    held = F.when(F.col(value).isNotNull(), F.struct(F.col(key).alias("key"), F.col(value).alias("value")))
+    tagged = df.withColumn("_held", held).orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    at_end = F.max_by("_held", F.when(F.col("_held").isNotNull(), F.struct(*order)))
+    carried = (tagged.groupBy("_part").agg(at_end.alias("_at_end"))
+               .select("_part", F.last("_at_end", ignorenulls=True).over(before).alias("_carried")))
+    latest = F.coalesce(F.last("_held", ignorenulls=True).over(within), F.col("_carried"))
+    return (tagged.join(F.broadcast(carried), "_part").withColumn("_latest", latest)
+            .withColumn(latest_col, F.when(F.col("_latest.key") == F.col(key), F.col("_latest.value")))
+            .drop("_part", "_held", "_carried", "_latest"))

@@ -6,11 +6,12 @@ Beside the modules of ``spokewise.plans``, ``spokewise.sources`` and
 ``csv_lines`` that states, without any of the scaling techniques the jobs
 use, what the job of the same name returns. The test suite runs them in
 DuckDB and compares. Jobs whose result is approximate, or has free-form
-parts, have none.
+parts, have none. ``{{NAME}}`` in a statement stands for another one.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 PACKAGES = ("spokewise.plans", "spokewise.sources", "spokewise.streaming")
@@ -30,5 +31,5 @@ def reference_sql_names() -> list[str]:
 def reference_sql(name: str) -> str:
     for found, entry in _files():
         if found == name:
-            return entry.read_text()
+            return re.sub(r"\{\{(\w+)\}\}", lambda m: reference_sql(m[1]), entry.read_text())
     raise KeyError(name)

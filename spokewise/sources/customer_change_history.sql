@@ -31,12 +31,12 @@ SELECT source_file, source_line, received_at,
        CASE WHEN f[10] = '' THEN NULL ELSE TRY_CAST(regexp_replace(f[10], '^\s+|\s+$', '', 'g') AS DATE) END AS create_date
 FROM dim_customer_info_checked WHERE is_valid),
 versions AS (
-  SELECT DISTINCT customer_key, customer_id, customer_number, first_name, last_name, country, marital_status, gender, birthdate, create_date, TIMESTAMPTZ '1900-01-01 00:00:00+00' AS valid_from, 0 AS origin, CAST(NULL AS BIGINT) AS source_line
+  SELECT DISTINCT customer_key, customer_id, customer_number, first_name, last_name, country, marital_status, gender, birthdate, create_date, TIMESTAMPTZ '1900-01-01 00:00:00+00' AS valid_from, 0 AS origin, CAST(NULL AS BIGINT) AS source_line, CAST(NULL AS VARCHAR) AS source_file
   FROM dim_customer_info WHERE customer_key IS NOT NULL
   UNION ALL
-  SELECT customer_key, customer_id, customer_number, first_name, last_name, country, marital_status, gender, birthdate, create_date, received_at, 1, source_line FROM delivered WHERE customer_key IS NOT NULL),
+  SELECT customer_key, customer_id, customer_number, first_name, last_name, country, marital_status, gender, birthdate, create_date, received_at, 1, source_line, source_file FROM delivered WHERE customer_key IS NOT NULL),
 numbered AS (
-  SELECT *, row_number() OVER (PARTITION BY customer_key ORDER BY valid_from, origin, source_line NULLS FIRST, customer_key ASC NULLS FIRST, customer_id ASC NULLS FIRST, customer_number ASC NULLS FIRST, first_name ASC NULLS FIRST, last_name ASC NULLS FIRST, country ASC NULLS FIRST, marital_status ASC NULLS FIRST, gender ASC NULLS FIRST, birthdate ASC NULLS FIRST, create_date ASC NULLS FIRST) AS rn
+  SELECT *, row_number() OVER (PARTITION BY customer_key ORDER BY valid_from, origin, source_line NULLS FIRST, source_file NULLS FIRST, customer_key ASC NULLS FIRST, customer_id ASC NULLS FIRST, customer_number ASC NULLS FIRST, first_name ASC NULLS FIRST, last_name ASC NULLS FIRST, country ASC NULLS FIRST, marital_status ASC NULLS FIRST, gender ASC NULLS FIRST, birthdate ASC NULLS FIRST, create_date ASC NULLS FIRST) AS rn
   FROM versions),
 flagged AS (
   SELECT *, rn = 1 OR (p_customer_key IS NOT DISTINCT FROM customer_key AND p_customer_id IS NOT DISTINCT FROM customer_id AND p_customer_number IS NOT DISTINCT FROM customer_number AND p_first_name IS NOT DISTINCT FROM first_name AND p_last_name IS NOT DISTINCT FROM last_name AND p_country IS NOT DISTINCT FROM country AND p_marital_status IS NOT DISTINCT FROM marital_status AND p_gender IS NOT DISTINCT FROM gender AND p_birthdate IS NOT DISTINCT FROM birthdate AND p_create_date IS NOT DISTINCT FROM create_date) IS NOT TRUE AS keep

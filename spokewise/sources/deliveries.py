@@ -57,7 +57,7 @@ def first_arrivals(csv_lines: DataFrame) -> DataFrame:
 
 def without_carriage_return(line: str) -> Column:
     """The line's text without one trailing carriage return."""
-    return F.regexp_replace(F.col(line), "\r$", "")
+    return F.regexp_replace(F.col(line), "\r\\z", "")
 
 
 def check_lines(lines: DataFrame, table: str, fields: Column | None = None) -> DataFrame:

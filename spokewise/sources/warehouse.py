@@ -271,16 +271,17 @@ def _kept_versions(table_rows: DataFrame, csv_lines: DataFrame) -> DataFrame:
     base = (table_rows.where(F.col("customer_key").isNotNull()).select(*columns).distinct()
             .select(*columns,
                     F.lit("1900-01-01T00:00:00Z").cast("timestamp").alias("valid_from"),
-                    F.lit(0).alias("origin"), F.lit(None).cast("bigint").alias("source_line")))
+                    F.lit(0).alias("origin"), F.lit(None).cast("bigint").alias("source_line"),
+                    F.lit(None).cast("string").alias("source_file")))
     delivered = (deliveries.parse_table(csv_lines, "dim_customer_info")
                  .where(F.col("reason").isNull() & F.col("customer_key").isNotNull())
                  .select(*columns, F.col("received_at").alias("valid_from"),
-                         F.lit(1).alias("origin"), "source_line"))
+                         F.lit(1).alias("origin"), "source_line", "source_file"))
     versions = base.unionByName(delivered).withColumn("_values", F.struct(*columns))
     # Table rows of one key tie on everything above; their own values break the tie.
     # Versions are placed in one order over all keys (not a window per key), so a
     # customer with a huge number of versions is still spread over many tasks.
-    in_order = ["customer_key", "valid_from", "origin", "source_line",
+    in_order = ["customer_key", "valid_from", "origin", "source_line", "source_file",
                 *[F.asc_nulls_first(c) for c in columns]]
     placed = with_neighbour(with_position(versions, in_order, "_position"), "_position",
                             {"customer_key": "_previous_key", "_values": "_previous_values"}, -1)
@@ -296,7 +297,7 @@ def customer_versions(table_rows: DataFrame, csv_lines: DataFrame) -> DataFrame:
 
     Table rows are valid from 1900-01-01 00:00 UTC; a delivered row from its
     file's earliest arrival. Versions of a key are ordered by valid_from,
-    then table rows before delivered ones, then source line; a version equal
+    then table rows before delivered ones, then source line and file; a version equal
     to the one before it is dropped, and each version is valid until the next.
     """
     columns = [f.name for f in TABLES["dim_customer_info"].fields]
