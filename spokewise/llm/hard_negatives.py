@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.llm.vectors import by_place, meet
+from spokewise.llm.vectors import BLOCK_ROWS, by_place
 from spokewise.session import work_dir
 
 SCALE = 256                     # a component x counts as the integer floor(SCALE * x)
@@ -95,7 +95,7 @@ def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, pa.Tab
         is_anchor = place["is_query"]
         members = place.filter(pc.invert(is_anchor)).sort_by("id")
         anchors = place.filter(is_anchor)
-        if not members.num_rows:
+        if not members.num_rows or not anchors.num_rows:
             continue
         dims = int(pc.max(pc.list_value_length(place["vector"])).as_py())
         candidates = np.ascontiguousarray(_as_integers(members, dims).T)
@@ -113,6 +113,22 @@ def _listed(anchors: pa.Table, members: pa.Table, kept: np.ndarray, scores: np.n
         ["row", "nth", "id", "score"])
 
 
+def _meet(members: DataFrame, anchors: DataFrame, n_members: int, n_anchors: int) -> DataFrame:
+    """Deal both into blocks and bring each block of anchors together with each of members, under one ``place``."""
+    member_blocks, anchor_blocks = (-(-n // BLOCK_ROWS) or 1 for n in (n_members, n_anchors))
+
+    def dealt(rows: DataFrame, own: int, others: int, is_query: bool) -> DataFrame:
+        block = F.pmod(F.xxhash64("id", "row", "vector"), F.lit(own))
+        other = F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
+        return rows.select("*", F.lit(is_query).alias("is_query"), block.alias("own"), other.alias("other"))
+
+    place = F.col("own") * member_blocks + F.col("other")
+    both = (dealt(anchors, anchor_blocks, member_blocks, True).withColumn("place", place).unionByName(
+        dealt(members, member_blocks, anchor_blocks, False)
+        .withColumn("place", F.col("other") * member_blocks + F.col("own"))))
+    return both.drop("own", "other").repartition("place").sortWithinPartitions("place")
+
+
 def _top(found: DataFrame, wanted: int) -> DataFrame:
     """Merge short lists: the best rows of each anchor and window, with their ``rank``."""
     best_first = Window.partitionBy("row", "nth").orderBy(F.desc("score"), "id")
@@ -147,9 +163,10 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, label: Column, positiv
                            F.coalesce(is_anchor, F.lit(False)).alias("anchor"),
                            F.when(usable, F.transform(vector_col, lambda x: F.floor(x.cast("double") * SCALE)))
                            .alias("vector"))
-            .dropna().withColumn("cell", F.lit(0)))
+            .dropna())
     # Saved, so that an anchor has the same number wherever it is read.
     anchors = rows.filter("anchor").drop("anchor").withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    n_members, n_anchors = rows.count(), anchors.count()
     no_window = F.lit(None).cast("array<long>")
     members = rows.drop("anchor").withColumn("row", F.lit(None).cast("long")).withColumn("positive_scores", no_window)
 
@@ -177,11 +194,11 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, label: Column, positiv
                 yield _listed(some, others, *best_columns(np.where(inside, scores, NOTHING), negatives), nth)
 
     found = "row long, nth int, id long, score long"
-    first = _top(meet(members, anchors.withColumn("positive_scores", no_window), ["cell"])
+    first = _top(_meet(members, anchors.withColumn("positive_scores", no_window), n_members, n_anchors)
                  .mapInArrow(find_positives, found), positives).checkpoint()
     windows = first.groupBy("row").agg(F.transform(F.array_sort(F.collect_list(F.struct("rank", "score"))),
                                                    lambda p: p["score"]).alias("positive_scores"))
-    second = _top(meet(members, anchors.join(windows, "row").select(*members.columns), ["cell"])
+    second = _top(_meet(members, anchors.join(windows, "row").select(*members.columns), n_members, n_anchors)
                   .mapInArrow(find_negatives, found), negatives)
     pairs = first.select("row", (F.col("rank") - 1).alias("nth"), F.col("id").alias("positive_id"),
                          F.col("score").alias("positive_score"))

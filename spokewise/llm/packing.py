@@ -174,7 +174,8 @@ def _rows(filled: list[tuple[int, list[Piece]]]) -> pa.RecordBatch:
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, window_tokens: int = 2048, end_id: int = 1,
-                   id_col: str = "doc_id", text_col: str = "text", remembered_words: int = 700_000) -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", remembered_words: int = 700_000,
+                   keep_words: bool = True) -> DataFrame:
     """Pack every document into windows of ``window_tokens``; returns one row per piece.
 
     A document is its whole text's ids (without special tokens) and then
@@ -188,7 +189,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, window_tokens: int = 20
     are ignored. ``tokenizer_json`` is the content of a tokenizer file whose
     ids for a text are the ids of its words in a row (see ``WordEncoder``).
     Each worker remembers the ids of up to twice ``remembered_words``, at
-    about 200 bytes a word; fewer take less memory and more time.
+    about 200 bytes a word; fewer take less memory and more time. Workers keep
+    these words for their next task, unless ``keep_words`` is false.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
@@ -207,6 +209,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, window_tokens: int = 20
                             filled.append((first + full[0], full[1]))
                 yield _rows(filled)
         yield _rows([(first + window, pieces) for window, pieces in windows.close()])
+        if not keep_words:
+            _encoder.cache_clear()
 
     return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
             .mapInArrow(pack, ", ".join(f"{name} long" for name in PIECES)))

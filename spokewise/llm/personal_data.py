@@ -81,7 +81,8 @@ def find_spans(text: str) -> list[Span]:
     """
     spans = []
     # Where the next candidate of each kind may start.
-    email_from = ip_from = card_from = phone_from = account_from = 0
+    email_from = ip_from = card_from = phone_from = address_from = account_from = 0
+    address_end = 0        # of the unbroken text around the last scheme; schemes inside it share it
     for last, (anchor, length) in _anchors().iter(text):
         at = last - length + 1
         if anchor == "digit":
@@ -112,12 +113,14 @@ def find_spans(text: str) -> list[Span]:
                 if 9 <= sum(map(str.isdigit, match[0])) <= 15:
                     spans.append(Span(at, 3, phone_from))
         elif anchor == "scheme":
-            match = _ADDRESS.match(text, at)
+            if at >= address_end and (match := _ADDRESS.match(text, at)):
+                address_end = match.end()
             start = at
-            while start > max(0, at - 12) and text[start - 1].isascii() and text[start - 1].isalpha():
+            while start > max(address_from, at - 12) and text[start - 1].isascii() and text[start - 1].isalpha():
                 start -= 1
-            if match and start < at and _NAMES_USER.match(text, at, match.end()):
-                spans.append(Span(start, 4, match.end()))
+            if address_from <= start < at < address_end and _NAMES_USER.match(text, at, address_end):
+                address_from = address_end
+                spans.append(Span(start, 4, address_end))
         elif last + 1 >= account_from and (at == 0 or not text[at - 1].isalnum()):
             match = _IDENTIFIER.match(text, last + 1)
             if match and any(map(str.isdigit, match[1])):

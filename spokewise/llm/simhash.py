@@ -219,10 +219,12 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     """
     work_dir(docs.sparkSession)
     coded = fingerprints(docs, shingle_words, id_col, text_col).checkpoint()
-    distinct = coded.groupBy("code").agg(F.min("doc_id").alias("node")).checkpoint()
-    links = fingerprint_links(distinct.filter("node is not null"), max_distance)
-    groups = connected_components(links)
-    of_code = (distinct.join(groups, "node", "left")
-               .select("code", F.coalesce("component_id", "node").alias("component_id")).checkpoint())
+    # Fingerprints stand for themselves in links, so rows without an id link others too.
+    distinct = coded.groupBy("code").agg(F.min("doc_id").alias("smallest")).withColumn("node", F.col("code")).checkpoint()
+    groups = connected_components(fingerprint_links(distinct, max_distance))
+    grouped = (distinct.join(groups, "node", "left")
+               .select("code", "smallest", F.coalesce("component_id", "node").alias("group")).checkpoint())
+    named = grouped.groupBy("group").agg(F.min("smallest").alias("component_id"))
+    of_code = grouped.join(named, "group").select("code", "component_id").checkpoint()
     return coded.join(of_code, "code").select(
         "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -230,3 +231,23 @@ def test_pieces_equal_the_model_and_decode_to_the_text(spark):
     lambda d: personal_data.find_personal_data(d), lambda d: language_id.identify(d, None)])
 def test_empty_tables_give_no_rows(spark, operator):
     assert operator(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_addresses_inside_addresses_take_linear_time_and_do_not_overlap():
+    # Made-up addresses.
+    text = "see http://site.test/?to=http://ann@site.test/users/ann2?x=http://bob@site.test/ end"
+    spans = [s for s in personal_data.find_spans(text) if personal_data.KINDS[s.kind] == "address"]
+    assert spans and all(a.end <= b.start for a, b in zip(spans, spans[1:]))
+    assert text[spans[0].start:].startswith("http://ann@")
+    started = time.perf_counter()
+    personal_data.find_spans("a://" * 200_000)
+    assert time.perf_counter() - started < 10
+
+
+def test_fingerprints_link_through_rows_without_an_id(spark, monkeypatch):
+    codes = [(1, 0b111), (None, 0b111111), (9, 0b111111111), (4, -1), (None, 1 << 40 | 0xFFF << 20)]
+    coded = spark.createDataFrame(codes, "doc_id long, code long")
+    monkeypatch.setattr(simhash, "fingerprints", lambda *_: coded)
+    found = simhash.simhash_groups(coded, 3, 3).collect()
+    assert {(r["doc_id"], int(r["fingerprint"], 16)): r["component_id"] for r in found} == {
+        (1, 7): 1, (None, 63): 1, (9, 511): 1, (4, 2 ** 64 - 1): 4, (None, codes[4][1]): None}
