@@ -19,7 +19,7 @@ from spokewise.session import work_dir
 
 MIN_LANGUAGE_SCORE = 0.5
 WINDOW_TOKENS = 2048
-REMEMBERED_WORDS = 250_000     # in packing; its workers also serve the other stages and keep their memory
+REMEMBERED_WORDS = 250_000     # in packing; its workers also serve other stages, so words are forgotten after each task
 
 
 def _with_text(docs: DataFrame, columns: list[str], text: Column) -> DataFrame:
@@ -83,7 +83,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         return packing.pack_documents(docs, file.read(), window_tokens=WINDOW_TOKENS,
-                                       remembered_words=REMEMBERED_WORDS)
+                                       remembered_words=REMEMBERED_WORDS, keep_words=False)
 
 
 STAGES = [
