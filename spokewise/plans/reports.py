@@ -9,6 +9,7 @@ keeps its own row.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,9 @@ def _customer_profile(joined: DataFrame, as_of: str | dt.date | None) -> DataFra
         year_boundaries(F.col("birthdate"), as_of_date(as_of)).cast("int").alias("customer_age"))
 
 
-def _customer_kpis(grouped: DataFrame, as_of: str | dt.date | None, corrected: bool) -> DataFrame:
+def customer_kpis(grouped: DataFrame, as_of: str | dt.date | None, corrected: bool = False,
+                  also: Sequence[str] = ()) -> DataFrame:
+    """The customer report's columns from its groups' sums and dates, and the columns ``also`` unchanged."""
     lifespan = lifespan_months(F.col("first_order_date"), F.col("last_order_date")).cast("int")
     age_band = age_category_corrected if corrected else age_category
     return (grouped
@@ -48,7 +51,7 @@ def _customer_kpis(grouped: DataFrame, as_of: str | dt.date | None, corrected: b
                         average_order_value(F.col("total_sales"), F.col("total_orders")))
             .withColumn("average_monthly_spending",
                         average_monthly_value(F.col("total_sales"), F.col("customer_lifespan")))
-            .select(*CUSTOMER_REPORT_COLUMNS))
+            .select(*CUSTOMER_REPORT_COLUMNS, *also))
 
 
 def customer_report(sales: DataFrame, customers: DataFrame,
@@ -79,7 +82,7 @@ def customer_report(sales: DataFrame, customers: DataFrame,
                     F.countDistinct("product_key").alias("total_products"),
                     F.min("first_date").alias("first_order_date"),
                     F.max("last_date").alias("last_order_date")))
-    return _customer_kpis(grouped, as_of, corrected=False)
+    return customer_kpis(grouped, as_of, corrected=False)
 
 
 def customer_report_corrected(sales: DataFrame, customers: DataFrame,
@@ -104,7 +107,7 @@ def customer_report_corrected(sales: DataFrame, customers: DataFrame,
                     F.countDistinct("product_key").alias("total_products"),
                     F.min("order_date").alias("first_order_date"),
                     F.max("order_date").alias("last_order_date")))
-    return _customer_kpis(grouped, as_of, corrected=True)
+    return customer_kpis(grouped, as_of, corrected=True)
 
 
 def _product_rows(sales: DataFrame, products: DataFrame, with_customers: bool) -> DataFrame:
@@ -142,20 +145,24 @@ def _product_kpis(grouped: DataFrame, as_of: str | dt.date | None) -> DataFrame:
                         average_monthly_value(F.col("total_sales"), F.col("product_lifespan"))))
 
 
+def product_kpis(grouped: DataFrame, as_of: str | dt.date | None, also: Sequence[str] = ()) -> DataFrame:
+    """The product report's columns from its groups' sums and dates, and the columns ``also`` unchanged."""
+    return _product_kpis(grouped, as_of).withColumn(
+        "average_order_monthly_revenue",
+        orders_per_revenue(F.col("total_orders"), F.col("total_sales"))).select(
+        "product_key", "product_name", "category", "subcategory", "cost", "performance_segment",
+        "total_sales", "total_orders", "total_quantity", "last_order_date", "recency",
+        "average_order_value", "product_lifespan", "average_monthly_revenue",
+        "average_order_monthly_revenue", *also)
+
+
 def product_report(sales: DataFrame, products: DataFrame,
                    as_of: str | dt.date | None = None) -> DataFrame:
     """Profile, performance segment and KPIs per product key from dated sales.
 
     The last column divides orders by revenue, as the warehouse's view does.
     """
-    out = _product_kpis(_product_rows(sales, products, with_customers=False), as_of)
-    return out.withColumn(
-        "average_order_monthly_revenue",
-        orders_per_revenue(F.col("total_orders"), F.col("total_sales"))).select(
-        "product_key", "product_name", "category", "subcategory", "cost", "performance_segment",
-        "total_sales", "total_orders", "total_quantity", "last_order_date", "recency",
-        "average_order_value", "product_lifespan", "average_monthly_revenue",
-        "average_order_monthly_revenue")
+    return product_kpis(_product_rows(sales, products, with_customers=False), as_of)
 
 
 def product_report_corrected(sales: DataFrame, products: DataFrame,
