@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.plans import analyses, approx, categories, forecasts, margins, orders, profiles, quality, reports, trends
-from spokewise.plans import report_views, widened
+from spokewise.plans import report_views, stored_reports, widened
 from spokewise.sources import arranged, deliveries, repairs, warehouse
 from spokewise.sources.tables import read_csv_lines, read_star
 from spokewise.streaming import deliveries as delivery_streams
@@ -563,3 +563,19 @@ def arrange_sales_storage(spark: SparkSession, data_dir: str) -> DataFrame:
     db = warehouse_db(data_dir) + "_arranged"
     arranged.store_sales(spark, read_star(spark, data_dir).sales, db)
     return arranged.describe_storage(spark, db)
+
+
+def refresh_stored_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring new deliveries into the stored reports, and list what every arrival changed in them.
+
+    The first run stores the reports over this folder's tables.
+    """
+    db = warehouse_db(data_dir) + "_reports"
+    t = read_star(spark, data_dir)
+    stored_reports.start_reports(spark, db, t.sales, t.customers, t.products)
+    stored_reports.refresh_reports(spark, db, read_csv_lines(spark, data_dir))
+    return stored_reports.report_changes(spark, db)
+
+
+def time_to_next_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasts.time_to_next_order(read_star(spark, data_dir).sales)

@@ -146,3 +146,30 @@ def repurchase_propensity(sales: DataFrame, as_of: str | dt.date | None = None)
     bought = F.coalesce("bought", F.lit(False)) if over else F.lit(None).cast("boolean")
     return (scored.join(_bought_after(sales, day), "customer_key", "left")
             .select("customer_key", "score", bought.alias("bought_again")))
+
+
+def time_to_next_order(sales: DataFrame) -> DataFrame:
+    """How long customers take to order again, counting those who have not returned yet.
+
+    Every day on which a customer ordered starts a wait. It ends on the customer's next
+    order day, or is still open on the latest order day of all sales. Leaving open
+    waits out would make customers look faster than they are, so the share still
+    waiting is estimated after Kaplan and Meier: every number of days multiplies it by the
+    part of the waits of at least that length that did not end then.
+
+    A customer has at most one row per day once lines are reduced, so no window
+    holds more than the days of the table. Sales without a customer or a date are
+    ignored, but for the latest order day.
+    """
+    last_day = sales.agg(F.max("order_date")).first()[0]
+    days = sales.where("customer_key IS NOT NULL AND order_date IS NOT NULL").select("customer_key", "order_date").distinct()
+    following = F.lead("order_date").over(Window.partitionBy("customer_key").orderBy("order_date"))
+    waits = (days.withColumn("next_date", following)
+             .groupBy(F.datediff(F.coalesce("next_date", F.lit(last_day).cast("date")), "order_date").alias("days"))
+             .agg(F.count(F.lit(1)).alias("waits"), F.count("next_date").alias("returned")))
+    # One row per number of days from here on.
+    longer = Window.orderBy(F.desc("days")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    shorter = Window.orderBy("days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (waits.withColumn("at_risk", F.sum("waits").over(longer)).where("returned > 0")
+            .select("days", "at_risk", "returned",
+                    F.product(1 - F.col("returned") / F.col("at_risk")).over(shorter).alias("share_waiting")))

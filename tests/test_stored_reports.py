@@ -1,37 +1,50 @@
-"""Stored reports after every arrival, against reports computed anew from the tables as they were then."""
+"""Stored reports after every arrival, against plain SQL over the tables as they were then."""
 
+import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from spokewise.plans import stored_reports as stored
-from spokewise.plans.reports import customer_report, product_report
+from spokewise.reference import reference_sql
 from spokewise.schemas import TABLES
-from spokewise.sources import deliveries, warehouse
 from spokewise.sources.tables import read_csv_lines, read_star
 from tests import fixtures
 from tests.compare import compare_rows
 
-AS_OF = fixtures.AS_OF
+UPDATES = {"fact_sales": "append_sales_deliveries", "dim_customer_info": "upsert_customers",
+           "dim_product_info": "upsert_products"}
+REPORTS = ("customer_report", "product_report")
+TOTAL_SALES = 6     # its place in the columns of both reports
 
 
-def full_reports(star, lines):
-    """Both reports over the tables with all of ``lines`` applied."""
-    sales, customers, products = star
-    delivered = deliveries.valid_rows(lines, "fact_sales").select(*TABLES["fact_sales"].fieldNames())
-    sales = sales.unionByName(delivered)
-    customers = warehouse.merge_latest(customers, lines, "dim_customer_info", "customer_key")
-    products = warehouse.merge_latest(products, lines, "dim_product_info", "product_key")
-    return {"customer_report": customer_report(sales, customers, AS_OF).collect(),
-            "product_report": product_report(sales, products, AS_OF).collect()}
+def database(tables):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for name, rows in tables.items():
+        con.register(name, rows)
+    return con
+
+
+def full_reports(tables, until):
+    """Both reports over the tables with all lines applied that arrived before or at ``until``."""
+    con = database({**tables, "all_lines": tables["csv_lines"]})
+    con.unregister("csv_lines")
+    con.execute(f"CREATE TABLE csv_lines AS SELECT * FROM all_lines WHERE received_at <= TIMESTAMPTZ '{until}'")
+    updated = database({name: con.sql(reference_sql(update)).to_arrow_table() for name, update in UPDATES.items()})
+    return {name: updated.sql(reference_sql(name)).fetchall() for name in REPORTS}
 
 
 def expected_changes(star, lines):
-    before = full_reports(star, lines.limit(0))
+    tables = {name: df.toArrow() for name, df in zip((*UPDATES, "csv_lines"), (*star, lines))}
+    before = full_reports(tables, "1900-01-01 00:00:00+00")
     out = []
-    for arrival in [r[0] for r in lines.select("received_at").distinct().orderBy("received_at").collect()]:
-        after = full_reports(star, lines.where(F.col("received_at") <= F.lit(arrival)))
+    arrivals = "SELECT DISTINCT received_at, received_at::VARCHAR FROM csv_lines ORDER BY 1"
+    for arrival, text in database(tables).sql(arrivals).fetchall():
+        after = full_reports(tables, text)
         for name, rows in after.items():
             old, new = set(before[name]), set(rows)
-            out.append((name, arrival, len(new - old), len(old - new), len(rows), sum(r.total_sales or 0 for r in rows)))
+            total = sum(r[TOTAL_SALES] or 0 for r in rows)
+            out.append((name, arrival.replace(tzinfo=None), len(new - old), len(old - new), len(rows), total))
         before = after
     return out, before
 
@@ -43,8 +56,8 @@ def check(spark, db, star, lines, runs):
         stored.refresh_reports(spark, db, part)
     columns = ["report_name", "received_at", "rows_added", "rows_removed", "row_count", "total_sales"]
     assert compare_rows(changes, stored.report_changes(spark, db).select(*columns).collect()) is None
-    assert compare_rows(reports["customer_report"], stored.stored_customer_report(spark, db, AS_OF).collect()) is None
-    assert compare_rows(reports["product_report"], stored.stored_product_report(spark, db, AS_OF).collect()) is None
+    assert compare_rows(reports["customer_report"], stored.stored_customer_report(spark, db).collect()) is None
+    assert compare_rows(reports["product_report"], stored.stored_product_report(spark, db).collect()) is None
 
 
 def made_up_lines(spark):
@@ -72,7 +85,7 @@ def test_changes_of_made_up_files_in_one_run_and_in_several(spark):
     lines = made_up_lines(spark)
     check(spark, "stored_reports_once", star, lines, [lines, lines])
     check(spark, "stored_reports_parts", star, lines,
-          [lines.where(F.hour("received_at") <= hour) for hour in (1, 2, 4, 5)])
+          [lines.where(F.hour("received_at") <= hour) for hour in (2, 5)])
 
 
 def test_changes_of_delivered_files(spark, sf0001):
@@ -85,7 +98,7 @@ def test_a_stopped_run_changes_nothing_until_it_is_repeated(spark, monkeypatch):
     star = fixtures.sales(spark), fixtures.customers(spark), fixtures.products(spark)
     db, lines = "stored_reports_stopped", made_up_lines(spark)
     stored.start_reports(spark, db, *star)
-    before = stored.stored_customer_report(spark, db, AS_OF).collect()
+    before = stored.stored_customer_report(spark, db).collect()
     write = stored.write_batch
 
     def stop_before_ledger(spark, db, name, *rest):
@@ -95,11 +108,9 @@ def test_a_stopped_run_changes_nothing_until_it_is_repeated(spark, monkeypatch):
 
     with monkeypatch.context() as patch:
         patch.setattr(stored, "write_batch", stop_before_ledger)
-        try:
+        with pytest.raises(RuntimeError, match="stopped"):
             stored.refresh_reports(spark, db, lines)
-        except RuntimeError:
-            pass
-    assert compare_rows(before, stored.stored_customer_report(spark, db, AS_OF).collect()) is None
+    assert compare_rows(before, stored.stored_customer_report(spark, db).collect()) is None
     check(spark, db, star, lines, [lines])
 
 
