@@ -16,7 +16,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.plans import analyses, approx, categories, forecasts, margins, orders, profiles, quality, reports, trends
-from spokewise.plans import report_views, stored_reports, widened
+from spokewise.plans import period_customers, report_views, stored_reports, widened
+from spokewise.session import work_dir
 from spokewise.sources import arranged, deliveries, repairs, warehouse
 from spokewise.sources.tables import read_csv_lines, read_star
 from spokewise.streaming import deliveries as delivery_streams
@@ -579,3 +580,12 @@ def refresh_stored_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_to_next_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.time_to_next_order(read_star(spark, data_dir).sales)
+
+
+def customers_in_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers of every run of months; the first run summarises this folder's sales."""
+    db = warehouse_db(data_dir) + "_periods"
+    work_dir(spark)
+    if not period_customers.has_summaries(spark, db):
+        period_customers.summarise_months(spark, read_star(spark, data_dir).sales, db)
+    return period_customers.customers_in_any_period(spark, db)
