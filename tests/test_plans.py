@@ -5,6 +5,7 @@ import os
 import pytest
 
 from spokewise import jobs
+from spokewise.plans.orders import _sent_if_few
 from tests.conftest import data_root
 
 ANALYSES = ["key_metrics", "sales_by_customer", "sales_by_category", "top_products", "monthly_sales_trend",
@@ -35,3 +36,10 @@ def test_dated_filter_reaches_the_scan(spark):
     df = jobs.monthly_sales_trend(spark, os.path.join(data_root(), "sf0.001"))
     plan = _plan(df)
     assert "IsNotNull(order_date)" in plan
+
+
+def test_few_saved_rows_are_sent_to_every_task(spark):
+    few = spark.range(2).checkpoint()
+    for limit, sent in ((2, True), (1, False)):
+        plan = _sent_if_few(few, limit)._jdf.queryExecution().logical().toString()
+        assert ("broadcast" in plan) == sent
