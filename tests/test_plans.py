@@ -43,3 +43,8 @@ def test_few_saved_rows_are_sent_to_every_task(spark):
     for limit, sent in ((2, True), (1, False)):
         plan = _sent_if_few(few, limit)._jdf.queryExecution().logical().toString()
         assert ("broadcast" in plan) == sent
+
+
+def test_sales_cube_repeats_only_summed_rows_for_its_subtotals(spark):
+    plan = jobs.sales_cube(spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Expand ") == 1
