@@ -48,3 +48,8 @@ def test_few_saved_rows_are_sent_to_every_task(spark):
 def test_sales_cube_repeats_only_summed_rows_for_its_subtotals(spark):
     plan = jobs.sales_cube(spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Expand ") == 1
+
+
+def test_order_summary_moves_each_line_once(spark):
+    plan = _plan(jobs.order_summary(spark, os.path.join(data_root(), "sf0.001")))
+    assert plan.count("Exchange ") == 1 and "Expand" not in plan
