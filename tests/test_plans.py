@@ -53,3 +53,10 @@ def test_sales_cube_repeats_only_summed_rows_for_its_subtotals(spark):
 def test_order_summary_moves_each_line_once(spark):
     plan = _plan(jobs.order_summary(spark, os.path.join(data_root(), "sf0.001")))
     assert plan.count("Exchange ") == 1 and "Expand" not in plan
+
+
+@pytest.mark.parametrize("name", ["duplicate_sales_lines"])
+def test_whole_lines_are_dealt_out_before_they_are_grouped(spark, name):
+    # The plan reads from the result up: no line is grouped below its shuffle.
+    plan = _plan(getattr(jobs, name)(spark, os.path.join(data_root(), "sf0.001")))
+    assert "HashAggregate" not in plan[plan.rindex("Exchange "):]
