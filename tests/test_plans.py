@@ -55,7 +55,7 @@ def test_order_summary_moves_each_line_once(spark):
     assert plan.count("Exchange ") == 1 and "Expand" not in plan
 
 
-@pytest.mark.parametrize("name", ["duplicate_sales_lines"])
+@pytest.mark.parametrize("name", ["duplicate_sales_lines", "sales_quality_summary"])
 def test_whole_lines_are_dealt_out_before_they_are_grouped(spark, name):
     # The plan reads from the result up: no line is grouped below its shuffle.
     plan = _plan(getattr(jobs, name)(spark, os.path.join(data_root(), "sf0.001")))
