@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions import age_category, as_of_date, money, month_start, ratio, year_boundaries
+from spokewise.operators.dealing import dealt_by
 from spokewise.operators.joins import attach, dated, without_match
 from spokewise.operators.periods import compare_with_previous
 
@@ -71,10 +72,12 @@ def unsold_products(products: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def _country_lines(sales: DataFrame, customers: DataFrame, extra: list[str]) -> DataFrame:
-    keys = [F.year("order_date").cast("int").alias("order_year"),
-            F.col("customer_key").alias("sale_key")] + [F.col(c) for c in extra]
-    per_key = dated(sales).groupBy(*keys).agg(F.sum("sales_amount").alias("amount"),
-                                              F.sum("quantity").alias("units"))
+    keys = ["order_year", "sale_key", *extra]
+    lines = dated(sales).select(F.year("order_date").cast("int").alias("order_year"),
+                                F.col("customer_key").alias("sale_key"), *extra, "sales_amount", "quantity")
+    # With the order among the keys, hardly any lines share them.
+    per_key = (dealt_by(lines, keys) if extra else lines).groupBy(*keys).agg(
+        F.sum("sales_amount").alias("amount"), F.sum("quantity").alias("units"))
     return attach(per_key, customers, "sale_key", "customer_key", ["country"])
 
 
