@@ -59,7 +59,8 @@ def describe_storage(spark: SparkSession, db: str) -> DataFrame:
     counts customers whose lines of the month lie in several files.
     """
     rows = stored_sales(spark, db).select(month_start("order_date").alias("order_month"), "customer_key", "sales_amount",
-                                          F.col("_metadata.file_path").alias("file"))
+                                          # A number instead of the long path, which every group would hold.
+                                          F.xxhash64("_metadata.file_path").alias("file"))
     in_files = rows.groupBy("order_month", "customer_key", "file").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("sales_amount").alias("sales")).checkpoint()
     per_file = in_files.groupBy("file").agg(F.sum("rows").alias("file_rows"))
