@@ -18,6 +18,7 @@ from spokewise.functions import (age_category, age_category_corrected, as_of_dat
                                  average_monthly_value, average_order_value, concat_name,
                                  customer_segment, lifespan_months, money, orders_per_revenue,
                                  performance_segment, recency_months, year_boundaries)
+from spokewise.operators.dealing import dealt_by
 from spokewise.operators.joins import attach, dated
 
 CUSTOMER_REPORT_COLUMNS = [
@@ -118,7 +119,11 @@ def _product_rows(sales: DataFrame, products: DataFrame, with_customers: bool) -
             F.max("order_date").alias("last_date")]
     if with_customers:
         aggs.append(F.countDistinct("customer_key").alias("customers"))
-    per_key = dated(sales).groupBy("product_key").agg(*aggs)
+    lines = dated(sales).select("product_key", "order_number", "customer_key", "sales_amount", "quantity", "order_date")
+    if not with_customers:
+        # One distinct count groups by product and order first, which hardly any lines share.
+        lines = dealt_by(lines, ["product_key", "order_number"])
+    per_key = lines.groupBy("product_key").agg(*aggs)
     joined = attach(per_key, products, "product_key", "product_key",
                     ["product_name", "category", "subcategory", "cost"])
     # All rows of a group share one product key, so its distinct counts are
