@@ -1,14 +1,16 @@
 """The customer and product report as stored tables that deliveries update in part.
 
-What is stored are sums per customer and product, sums per product and order,
-the dimension rows in force, and the groups of both reports. A run reads the new
-files and the stored sums of the keys they touch, never the sales lines, and
+What is stored are sums per customer and per product, each customer's products
+and each product's orders with the moment that first brought them, the dimension
+rows in force, and the groups of both reports. A run reads the new files and the
+stored sums of the keys they touch, never the sales lines, and
 works out all new arrivals together: each touched key gets its running sums at
 every moment that changed it, joined to the dimension row in force at that
 moment. Only the groups of touched keys are written.
 
 All sales without a customer row share one group. A delivered customer takes
-their sales out of it again, so this group is summed anew from the stored sums.
+their sales out of it again, so this group is summed anew from the stored sums
+of the customers without a row.
 
 Every row says since when it holds; the newest rows of a key are in force.
 A run writes one batch to each table and the ledger of files last, and readers
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokewise.functions import as_of_date, concat_name, money, year_boundaries, year_start
+from spokewise.operators.dealing import dealt_by
 from spokewise.operators.joins import dated
 from spokewise.plans.reports import customer_kpis, product_kpis
 from spokewise.session import work_dir
@@ -32,14 +35,18 @@ from spokewise.sources import deliveries
 from spokewise.sources.batches import BATCH, create_batched_table, write_batch
 from spokewise.sources.warehouse import create_namespace, table_location
 
-LEDGER = "report_files"
+LEDGER = "report_arrivals"
 CHANGES = "report_changes"
-_SUMS = "amount decimal(38,2), lines bigint, units bigint, first_date date, last_date date, since timestamp"
+MOST_DOUBLINGS = 30     # arrivals of one run are numbered below 2 to this power
+_SUMS = ("amount decimal(38,2), lines bigint, units bigint, first_date date, last_date date, items bigint, "
+         "since timestamp")
 _GROUP = ("total_sales decimal(38,2), total_orders bigint, total_quantity bigint, first_order_date date, "
           "last_order_date date, lines bigint, since timestamp")
 _TABLES = {
-    "customer_product_sums": f"customer_key bigint, product_key bigint, {_SUMS}",
-    "product_order_sums": f"product_key bigint, order_number string, {_SUMS}",
+    "customer_sums": f"customer_key bigint, {_SUMS}",
+    "product_sums": f"product_key bigint, {_SUMS}",
+    "customer_products": "customer_key bigint, product_key bigint, since timestamp",
+    "product_orders": "product_key bigint, order_number string, since timestamp",
     "report_customers": "customer_key bigint, customer_number string, first_name string, last_name string, "
                         "birthdate date, since timestamp",
     "report_products": "product_key bigint, product_name string, category string, subcategory string, "
@@ -61,14 +68,28 @@ def _start() -> Column:
 
 def _sums() -> list[Column]:
     return [money(F.sum("amount")).alias("amount"), F.sum("lines").alias("lines"), F.sum("units").alias("units"),
-            F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")]
+            F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"),
+            F.sum("items").alias("items")]
 
 
-def _line_sums(sales: DataFrame, *keys: str) -> DataFrame:
-    return dated(sales).groupBy(*keys, "since").agg(
+def _line_sums(sales: DataFrame, key: str, new_items: DataFrame) -> DataFrame:
+    """Sums per key and moment; ``items`` counts the rows of ``new_items``."""
+    lines = dated(sales).groupBy(key, "since").agg(
         money(F.sum("sales_amount")).alias("amount"), F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").cast("bigint").alias("units"),
         F.min("order_date").alias("first_date"), F.max("order_date").alias("last_date"))
+    items = new_items.groupBy(key, "since").agg(F.count(F.lit(1)).alias("items"))
+    return lines.unionByName(items, allowMissingColumns=True).groupBy(key, "since").agg(*_sums())
+
+
+def _first_seen(sales: DataFrame, key: str, counted: str, stored: DataFrame | None) -> DataFrame:
+    """Each key's distinct ``counted`` values that are not ``stored`` yet, with the moment that first brought them."""
+    found = (dated(sales).where(F.col(counted).isNotNull()).select(key, counted, "since")
+             .transform(dealt_by, [key, counted]).groupBy(key, counted).agg(F.min("since").alias("since")))
+    if stored is None:
+        return found
+    old = stored.select(F.col(key).alias("_key"), F.col(counted).alias("_counted"))
+    return found.join(old, F.col(key).eqNullSafe(F.col("_key")) & (F.col(counted) == F.col("_counted")), "left_anti")
 
 
 def _last_batch(spark: SparkSession, db: str) -> int:
@@ -91,16 +112,12 @@ def _of_keys(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     return rows.join(keys.select(F.col(key).alias("_key")), F.col(key).eqNullSafe(F.col("_key")), "left_semi")
 
 
-def _running(sums: DataFrame, touched: DataFrame, key: str, counted: str) -> DataFrame:
-    """Per key and moment that touched it: the sums so far, the distinct ``counted`` values so far, and until when.
+def _running(sums: DataFrame, touched: DataFrame, key: str) -> DataFrame:
+    """Per key and moment that touched it: the sums so far, and until when they hold.
 
     The windows run over one row per key and moment, however many lines a key has.
     """
-    first_seen = (sums.where(F.col(counted).isNotNull()).groupBy(key, counted).agg(F.min("since").alias("since"))
-                  .groupBy(key, "since").agg(F.count(F.lit(1)).alias("items")))
-    steps = (sums.groupBy(key, "since").agg(*_sums())
-             .unionByName(first_seen, allowMissingColumns=True).unionByName(touched, allowMissingColumns=True)
-             .groupBy(key, "since").agg(*_sums(), F.sum("items").alias("items")))
+    steps = sums.unionByName(touched, allowMissingColumns=True).groupBy(key, "since").agg(*_sums())
     in_order = Window.partitionBy(key).orderBy("since")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return steps.select(
@@ -121,23 +138,64 @@ def _with_dimension(running: DataFrame, rows: DataFrame, key: str, how: str) ->
     return running.join(versions, (F.col(key) == F.col("_key")) & in_force, how).drop("_key", "_from", "_to")
 
 
-def _without_customer(pairs: DataFrame, customers: DataFrame, moments: list[int]) -> DataFrame:
-    """The sums of all sales without a customer row, at each of ``moments`` (microseconds).
+def _times_held(pairs: DataFrame) -> DataFrame:
+    """The times, from ``since`` to before ``_known``, in which at least one pair holds a product.
 
-    Pairs are first reduced to one row per product and span of time in which they
-    belonged here. A moment without any such sales gets a row of no lines.
+    The windows run over one row per product and moment.
     """
+    turns = F.array(F.struct("since", F.lit(1).alias("change")),
+                    F.struct(F.col("_known").alias("since"), F.lit(-1).alias("change")))
+    in_order = Window.partitionBy("product_key").orderBy("since")
+    held = F.sum("change").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (pairs.select("product_key", F.inline(turns)).where(F.col("since").isNotNull())
+            .groupBy("product_key", "since").agg(F.sum("change").alias("change"))
+            .withColumn("held", held)
+            .where((F.col("held") > 0) != (F.col("held") > F.col("change")))
+            .withColumn("_known", F.lead("since").over(in_order))
+            .where("held > 0").select("since", "_known", F.lit(1).cast("bigint").alias("items")))
+
+
+def _doublings() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(MOST_DOUBLINGS))).alias("doublings")
+
+
+def _stretches(spans: DataFrame, moments: DataFrame) -> DataFrame:
+    """``spans``, from ``since`` to before ``_known``, cut into aligned stretches of 1, 2, 4 and more numbered moments."""
+    numbers = moments.select(F.col("since").alias("_moment"), "number")
+    ends = F.array(F.when(F.col("first") % 2 == 1, F.col("first")), F.when(F.col("end") % 2 == 1, F.col("end") - 1))
+    return (spans.join(numbers.withColumnRenamed("number", "start"), F.col("since") == F.col("_moment")).drop("_moment")
+            .join(numbers.withColumnRenamed("number", "stop"), F.col("_known") == F.col("_moment"), "left")
+            .withColumn("stop", F.coalesce("stop", F.lit(2 ** MOST_DOUBLINGS)))
+            .select("*", _doublings())
+            .withColumn("first", F.expr("shiftright(start + shiftleft(1L, doublings) - 1, doublings)"))
+            .withColumn("end", F.expr("shiftright(stop, doublings)")).where("first < end")
+            .withColumn("stretch", F.explode(ends)).where(F.col("stretch").isNotNull()))
+
+
+def _at_moments(spans: DataFrame, moments: DataFrame) -> DataFrame:
+    """The sums of all ``spans`` that hold at each moment.
+
+    Repeating a span for every moment in it would give rows by the square of the
+    arrivals. Its stretches are few. They are summed, and a moment adds up the one
+    stretch of each length that it lies in.
+    """
+    stretches = (_stretches(spans.groupBy("since", "_known").agg(*_sums()), moments)
+                 .groupBy("doublings", "stretch").agg(*_sums()))
+    return (moments.select("since", "until", "number", _doublings())
+            .withColumn("stretch", F.expr("shiftright(number, doublings)"))
+            .join(stretches, ["doublings", "stretch"], "left").groupBy("since", "until").agg(*_sums())
+            .na.fill(0, ["lines", "items"]))
+
+
+def _without_customer(sums: DataFrame, pairs: DataFrame, customers: DataFrame, moments: DataFrame) -> DataFrame:
+    """The sums of all sales without a customer row at each moment, of no lines where there are none."""
     known = customers.groupBy(F.col("customer_key").alias("_key")).agg(F.min("since").alias("_known"))
-    spans = (pairs.join(known, F.col("customer_key") == F.col("_key"), "left")
-             .where(F.col("_known").isNull() | (F.col("since") < F.col("_known")))
-             .groupBy("product_key", "since", "_known").agg(*_sums()))
-    nothing = pairs.sparkSession.range(1).select(_start().alias("since"), F.lit(0).cast("bigint").alias("lines"))
-    at = F.array(*[F.timestamp_micros(F.lit(m)) for m in moments])
-    held = F.filter(at, lambda m: (m >= F.col("since")) & (F.col("_known").isNull() | (m < F.col("_known"))))
-    return (spans.unionByName(nothing, allowMissingColumns=True).withColumn("since", F.explode(held))
-            .groupBy("since", "product_key").agg(*_sums())
-            .groupBy("since").agg(*_sums(), F.count("product_key").alias("items"))
-            .withColumn("until", F.array_min(F.filter(at, lambda m: m > F.col("since")))))
+    before = F.col("_known").isNull() | (F.col("since") < F.col("_known"))
+    unknown = (sums.join(known, F.col("customer_key") == F.col("_key"), "left").drop("_key").where(before)
+               .drop("items").checkpoint())
+    keys = unknown.select(F.col("customer_key").alias("_key"), "_known").distinct()
+    products = pairs.join(keys, F.col("customer_key").eqNullSafe(F.col("_key"))).where(before)
+    return _at_moments(unknown.drop("customer_key").unionByName(_times_held(products), allowMissingColumns=True), moments)
 
 
 def _grouped(joined: DataFrame, keys: list[str], *more: Column) -> DataFrame:
@@ -160,16 +218,20 @@ def _count_changes(report: DataFrame, name: str) -> DataFrame:
     """Rows that each moment adds to a report and removes from it, compared in all columns.
 
     A row comes at the start of its time and goes at the end; if the next one is
-    equal, the two cancel out.
+    equal, the two cancel out. All rows from the start are new then.
     """
     columns = [c for c in report.columns if c not in ("since", "until")]
     turns = F.array(F.struct(F.col("since").alias("received_at"), F.lit(1).alias("sign")),
                     F.struct(F.col("until").alias("received_at"), F.lit(-1).alias("sign")))
-    net = (report.select(*columns, F.inline(turns)).where(F.col("received_at").isNotNull())
+    first = (report.where(F.col("since") == _start())
+             .groupBy(F.lit(name).alias("report_name"), F.col("since").alias("received_at"))
+             .agg(F.count(F.lit(1)).alias("rows_added"), F.lit(0).cast("bigint").alias("rows_removed"),
+                  money(F.sum("total_sales")).alias("sales_change")))
+    net = (report.select(*columns, F.inline(turns)).where(F.col("received_at") > _start())
            .groupBy(*columns, "received_at").agg(F.sum("sign").alias("net")))
-    return net.groupBy(F.lit(name).alias("report_name"), "received_at").agg(
+    return first.union(net.groupBy(F.lit(name).alias("report_name"), "received_at").agg(
         F.count_if(F.col("net") > 0).alias("rows_added"), F.count_if(F.col("net") < 0).alias("rows_removed"),
-        money(F.sum(F.col("total_sales") * F.col("net"))).alias("sales_change"))
+        money(F.sum(F.col("total_sales") * F.col("net"))).alias("sales_change")))
 
 
 def _apply(spark: SparkSession, db: str, last: int, sales: DataFrame, customers: DataFrame, products: DataFrame,
@@ -185,33 +247,44 @@ def _apply(spark: SparkSession, db: str, last: int, sales: DataFrame, customers:
     def given(name: str) -> DataFrame:
         return _recorded(spark, db, name, last)
 
-    new_pairs = store("customer_product_sums", _line_sums(sales, "customer_key", "product_key"))
-    new_orders = store("product_order_sums", _line_sums(sales, "product_key", "order_number"))
+    def new_sums(name: str, items: str, key: str, counted: str) -> DataFrame:
+        stored = given(items) if last >= 0 else None
+        return store(name, _line_sums(sales, key, store(items, _first_seen(sales, key, counted, stored))))
+
+    of_customer = new_sums("customer_sums", "customer_products", "customer_key", "product_key")
+    of_product = new_sums("product_sums", "product_orders", "product_key", "order_number")
     new_customers = store("report_customers", customers.where(F.col("customer_key").isNotNull()))
     new_products = store("report_products", products.where(F.col("product_key").isNotNull()))
 
-    def brought_up(key: str, counted: str, sums: str, new_sums: DataFrame, rows: str, new_rows: DataFrame, how: str):
-        touched = new_sums.select(key, "since").union(new_rows.select(key, "since")).distinct()
-        keys = touched.select(key).distinct()
-        old_sums = _of_keys(given(sums), key, keys).withColumn("since", _start())
-        old_rows = _of_keys(_in_force(given(rows), key), key, keys).withColumn("since", _start())
-        return _with_dimension(_running(old_sums.unionByName(new_sums), touched, key, counted),
-                               old_rows.unionByName(new_rows), key, how)
-
-    of_products = brought_up("product_key", "order_number", "product_order_sums", new_orders,
-                             "report_products", new_products, "left")
+    def from_start(name: str) -> DataFrame:
+        """All rows up to this batch; those given before it hold from the start."""
+        new = F.col(BATCH) == batch
+        return (spark.table(f"`{db}`.`{name}`").where(F.col(BATCH) <= batch)
+                .withColumn("since", F.when(new, F.col("since")).otherwise(_start())).drop(BATCH))
+
+    def brought_up(key: str, sums: str, added: DataFrame, rows: str, new_rows: DataFrame, how: str) -> DataFrame:
+        touched = added.select(key, "since").union(new_rows.select(key, "since"))
+        if last >= 0:
+            keys = touched.select(key).distinct()
+            added = _of_keys(given(sums), key, keys).withColumn("since", _start()).unionByName(added)
+            new_rows = (_of_keys(_in_force(given(rows), key), key, keys).withColumn("since", _start())
+                        .unionByName(new_rows))
+        return _with_dimension(_running(added, touched, key), new_rows, key, how)
+
+    of_products = brought_up("product_key", "product_sums", of_product, "report_products", new_products, "left")
     product_groups = _grouped(of_products, ["product_key", "product_name", "category", "subcategory", "cost"],
                               F.max("items").alias("total_orders")).checkpoint()
 
-    of_customers = brought_up("customer_key", "product_key", "customer_product_sums", new_pairs,
-                              "report_customers", new_customers, "inner")
-    moments = new_pairs.select("since").union(new_customers.select("since"))
-    # One value per arrival, and the state before them.
-    at = sorted({r[0] for r in moments.select(F.unix_micros("since")).distinct().collect()}
-                | {spark.range(1).select(F.unix_micros(_start())).first()[0]})
-    pairs = given("customer_product_sums").withColumn("since", _start()).unionByName(new_pairs)
-    all_customers = given("report_customers").withColumn("since", _start()).unionByName(new_customers)
-    profiles = of_customers.unionByName(_without_customer(pairs, all_customers, at), allowMissingColumns=True)
+    of_customers = brought_up("customer_key", "customer_sums", of_customer, "report_customers", new_customers, "inner")
+    # One row per arrival, and one for the state before them.
+    in_order = Window.orderBy("since")
+    moments = (of_customer.select("since").union(new_customers.select("since"))
+               .union(spark.range(1).select(_start())).distinct()
+               .select("since", F.lead("since").over(in_order).alias("until"),
+                       (F.row_number().over(in_order) - 1).cast("bigint").alias("number")).checkpoint())
+    orphans = _without_customer(from_start("customer_sums"), from_start("customer_products"),
+                                from_start("report_customers"), moments)
+    profiles = of_customers.unionByName(orphans, allowMissingColumns=True)
     customer_groups = _grouped(
         profiles.withColumn("customer_name", concat_name("first_name", "last_name"))
         .withColumn("birth_year", year_start("birthdate")),

@@ -117,3 +117,20 @@ def test_a_stopped_run_changes_nothing_until_it_is_repeated(spark, monkeypatch):
 def test_empty_tables(spark):
     star = tuple(spark.createDataFrame([], TABLES[t]) for t in ("fact_sales", "dim_customer_info", "dim_product_info"))
     check(spark, "stored_reports_empty", star, made_up_lines(spark), [made_up_lines(spark)])
+
+
+def test_sums_at_many_moments_need_few_rows_per_span(spark):
+    # Made-up spans of moments; the last ones never end.
+    spans = [(i * 7 % 90, i * 7 % 90 + 1 + i * 13 % 10, i + 1) for i in range(60)] + [(0, None, 100), (37, None, 200)]
+    at = "timestamp_seconds({})".format
+    moments = spark.range(100).selectExpr(
+        f"{at('id')} AS since", f"IF(id < 99, {at('id + 1')}, NULL) AS until", "id AS number")
+    rows = spark.createDataFrame(spans, "a long, b long, lines long").selectExpr(
+        f"{at('a')} AS since", f"{at('b')} AS _known", "lines", "CAST(lines AS DECIMAL(38,2)) AS amount", "lines AS units",
+        "date_from_unix_date(CAST(lines AS INT)) AS first_date", "date_from_unix_date(CAST(lines AS INT)) AS last_date",
+        "1L AS items")
+    got = stored._at_moments(rows, moments).selectExpr(
+        "unix_seconds(since)", "lines", "items", "unix_date(first_date)", "unix_date(last_date)").collect()
+    held = {m: [n for a, b, n in spans if a <= m and (b is None or m < b)] for m in range(100)}
+    assert sorted(map(tuple, got)) == [(m, sum(n), len(n), min(n), max(n)) for m, n in held.items()]
+    assert stored._stretches(rows.where("_known IS NULL"), moments).count() < 2 * 2 * stored.MOST_DOUBLINGS
