@@ -18,7 +18,7 @@ from spokewise.functions import (age_category, age_category_corrected, as_of_dat
                                  average_monthly_value, average_order_value, concat_name,
                                  customer_segment, lifespan_months, money, orders_per_revenue,
                                  performance_segment, recency_months, year_boundaries)
-from spokewise.operators.dealing import dealt_by
+from spokewise.operators.dealing import dealt_by, parts_for
 from spokewise.operators.joins import attach, dated
 
 CUSTOMER_REPORT_COLUMNS = [
@@ -90,24 +90,39 @@ def customer_report_corrected(sales: DataFrame, customers: DataFrame,
                               as_of: str | dt.date | None = None) -> DataFrame:
     """The customer report with distinct orders and age bands from 18, 25, 35, 50 and 65.
 
-    Counting distinct orders and distinct products of the merged orphan row
-    needs line detail, so this variant joins at line level; Spark broadcasts
-    the customer side when it is small and otherwise sort-merge joins with
-    skewed partitions split by adaptive execution.
+    All rows of a customer's group share one sale key, so its distinct counts
+    are the key's own, taken before the join. Only the merged orphan row
+    counts over many keys; its orders and products are counted by themselves.
     """
     lines = dated(sales).select(F.col("customer_key").alias("sale_key"), "product_key",
                                 "order_number", "order_date", "sales_amount", "quantity")
-    joined = attach(lines, customers, "sale_key", "customer_key",
+    # Hardly any lines share customer and product, or customer and order.
+    parts = parts_for(sales)
+    products = (dealt_by(lines.drop("order_number"), ["sale_key", "product_key"], parts).groupBy("sale_key")
+                .agg(F.sum("sales_amount").alias("amount"),
+                     F.sum("quantity").alias("units"),
+                     F.countDistinct("product_key").alias("products"),
+                     F.min("order_date").alias("first_date"),
+                     F.max("order_date").alias("last_date")))
+    orders = (dealt_by(lines.select("sale_key", "order_number"), ["sale_key", "order_number"], parts)
+              .groupBy("sale_key")
+              .agg(F.countDistinct("order_number").alias("orders")))
+    joined = attach(products.unionByName(orders, allowMissingColumns=True), customers, "sale_key", "customer_key",
                     ["customer_number", "first_name", "last_name", "birthdate"],
                     key_alias="customer_key")
+    # The counts over all orphan keys join their group, where no single key has more.
+    orphans = lines.join(customers.select(F.col("customer_key").alias("sale_key")), "sale_key", "left_anti")
+    for item, count in (("order_number", "orders"), ("product_key", "products")):
+        of_orphans = orphans.agg(F.countDistinct(item).alias(count), F.count(F.lit(1)).alias("lines"))
+        joined = joined.unionByName(of_orphans.where("lines > 0").drop("lines"), allowMissingColumns=True)
     grouped = (_customer_profile(joined, as_of)
                .groupBy("customer_key", "customer_number", "customer_name", "customer_age")
-               .agg(money(F.sum("sales_amount")).alias("total_sales"),
-                    F.countDistinct("order_number").alias("total_orders"),
-                    F.sum("quantity").cast("bigint").alias("total_quantity"),
-                    F.countDistinct("product_key").alias("total_products"),
-                    F.min("order_date").alias("first_order_date"),
-                    F.max("order_date").alias("last_order_date")))
+               .agg(money(F.sum("amount")).alias("total_sales"),
+                    F.max("orders").alias("total_orders"),
+                    F.sum("units").cast("bigint").alias("total_quantity"),
+                    F.max("products").alias("total_products"),
+                    F.min("first_date").alias("first_order_date"),
+                    F.max("last_date").alias("last_order_date")))
     return customer_kpis(grouped, as_of, corrected=True)
 
 

@@ -60,3 +60,8 @@ def test_whole_lines_are_dealt_out_before_they_are_grouped(spark, name):
     # The plan reads from the result up: no line is grouped below its shuffle.
     plan = _plan(getattr(jobs, name)(spark, os.path.join(data_root(), "sf0.001")))
     assert "HashAggregate" not in plan[plan.rindex("Exchange "):]
+
+
+def test_customer_report_corrected_repeats_no_line_for_its_distinct_counts(spark):
+    plan = _plan(jobs.customer_report_corrected(spark, os.path.join(data_root(), "sf0.001")))
+    assert "Expand" not in plan
