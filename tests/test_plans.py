@@ -5,7 +5,9 @@ import os
 import pytest
 
 from spokewise import jobs
-from spokewise.plans.orders import _sent_if_few
+from spokewise.operators import dealing
+from spokewise.plans.orders import _baskets, _sent_if_few, product_pairs
+from spokewise.sources.tables import read_star
 from tests.conftest import data_root
 
 ANALYSES = ["key_metrics", "sales_by_customer", "sales_by_category", "top_products", "monthly_sales_trend",
@@ -65,3 +67,10 @@ def test_whole_lines_are_dealt_out_before_they_are_grouped(spark, name):
 def test_customer_report_corrected_repeats_no_line_for_its_distinct_counts(spark):
     plan = _plan(jobs.customer_report_corrected(spark, os.path.join(data_root(), "sf0.001")))
     assert "Expand" not in plan
+
+
+def test_tasks_over_baskets_and_pairs_keep_their_size_as_sales_grow(spark, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS_PER_PART", 1000)
+    sales = read_star(spark, os.path.join(data_root(), "sf0.001")).sales
+    assert _baskets(sales).rdd.getNumPartitions() == sales.count() // 1000 + 1 > 2
+    assert _plan(product_pairs(sales)).count("REPARTITION_BY_NUM") == 2
